@@ -83,6 +83,10 @@ class FeedFolder:
         """Accounts in exactly the account record schema."""
         return self.accounts().select("customerID", "accountID", "balance")
 
+    def account_records_with_arrival(self) -> DataFrame:
+        """Account records plus loaded_at, for batching by arrival."""
+        return self.accounts().select("customerID", "accountID", "balance", "loaded_at")
+
     def customer_records(self) -> DataFrame:
         return self.customers().select("customerID", "forename", "surname")
 
