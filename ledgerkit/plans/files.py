@@ -17,7 +17,10 @@ from ..sources.csv import FEED_HEADERS, feed_lines_of, feed_of, parse_lines
 from ..sources.feeds import FeedFolder
 
 # A double-quoted field; inside it a backslash escapes the next character.
-QUOTED_FIELD = r'"(?:[^"\\]|\\.)*"'
+# Written as an unrolled loop with possessive quantifiers so Java's regex
+# engine matches it without recursion: a field thousands of characters long
+# must not exhaust the thread stack.
+QUOTED_FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def scan_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -84,7 +87,7 @@ SELECT file_name, split_part(file_name, '_', 1) AS feed,
            WHEN 'addresses' THEN 'addressId,customerId,address' END, false) AS header_ok,
        count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_rows,
        count(*) FILTER (WHERE line_no > 1 AND line <> ''
-         AND len(string_split(regexp_replace(line, '"(?:[^"\\]|\\.)*"', '', 'g'), ',')) < 3) AS short_rows,
+         AND len(string_split(regexp_replace(line, '"[^"\\]*(?:\\.[^"\\]*)*"', '', 'g'), ',')) < 3) AS short_rows,
        count(*) FILTER (WHERE line_no > 1 AND line <> ''
-         AND len(string_split(regexp_replace(line, '"(?:[^"\\]|\\.)*"', '', 'g'), ',')) > 3) AS long_rows
+         AND len(string_split(regexp_replace(line, '"[^"\\]*(?:\\.[^"\\]*)*"', '', 'g'), ',')) > 3) AS long_rows
 FROM feed_lines GROUP BY file_name"""

@@ -90,9 +90,12 @@ def upsert_by_key(table: VersionedTable, schema: T.StructType, key: str) -> Call
         batch_id = f"epoch-{epoch}"
         if batch_id in table.applied_batches():
             return
-        rows = batch.select(*schema.fieldNames())
-        kept = table.current(schema).join(rows.select(key).distinct(), key, "left_anti")
-        table.commit(kept.unionByName(rows), batch_id)
+        rows = batch.select(*schema.fieldNames()).persist()
+        try:
+            kept = table.current(schema).join(rows.select(key), key, "left_anti")
+            table.commit(kept.unionByName(rows), batch_id)
+        finally:
+            rows.unpersist()
 
     return apply
 
@@ -143,11 +146,15 @@ def start_account_summary(
         batch_id = f"epoch-{epoch}"
         if batch_id in table.applied_batches():
             return
-        changed = batch.join(names, "customerID", "inner").withColumn(
-            "averageBalance", average_half_up("totalBalance", "numberAccounts")
-        )
-        kept = table.current(SUMMARY).join(batch.select("customerID"), "customerID", "left_anti")
-        table.commit(kept.unionByName(changed.select(*SUMMARY.fieldNames())), batch_id)
+        batch.persist()
+        try:
+            changed = batch.join(names, "customerID", "inner").withColumn(
+                "averageBalance", average_half_up("totalBalance", "numberAccounts")
+            )
+            kept = table.current(SUMMARY).join(batch.select("customerID"), "customerID", "left_anti")
+            table.commit(kept.unionByName(changed.select(*SUMMARY.fieldNames())), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = measures.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)

@@ -285,3 +285,21 @@ def test_summary_plan_scans_each_input_once_without_python(spark, feeds, workdir
     plan = out.getvalue()
     assert plan.count("FileScan parquet") == 2
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_field_count_survives_very_long_quoted_fields(spark):
+    from ledgerkit.plans.files import file_profile
+
+    # Made-up address line with a 20,000-character street.
+    street = "Long Street " * 2000
+    lines = [
+        ("addresses_1.csv", 1, "addressId,customerId,address"),
+        ("addresses_1.csv", 2, f'ADR1,C1,"1, {street}, Oslo, Norway"'),
+        ("addresses_1.csv", 3, 'ADR2,C2,"a \\" quote, inside",x'),
+        ("addresses_1.csv", 4, "ADR3"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    row = file_profile(df).first()
+    assert (row["feed"], row["header_ok"], row["data_rows"], row["short_rows"], row["long_rows"]) == (
+        "addresses", True, 3, 1, 1
+    )
