@@ -21,7 +21,14 @@ DAY_MICROS = 86_400_000_000
 
 
 def _ids(df: DataFrame) -> DataFrame:
-    return df.select("customerID").where(F.col("customerID").isNotNull())
+    """Distinct non-null customerIDs, the key side of a semi or anti join.
+
+    De-duplicating first is a no-op for the join's result, but it lets each
+    task pre-aggregate the keys, so an owner holding a large share of the
+    rows reaches the join as one row instead of a hot partition on the side
+    that adaptive skew handling cannot split.
+    """
+    return df.select("customerID").where(F.col("customerID").isNotNull()).distinct()
 
 
 def customers_without_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
