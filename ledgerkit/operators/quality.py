@@ -107,7 +107,11 @@ def document_fanout(accounts: DataFrame, customers: DataFrame, addresses: DataFr
         .groupBy("customerID")
         .agg(F.count(F.lit(1)).alias("summary_rows"))
     )
-    address_rows = _ids(addresses).groupBy("customerID").agg(F.count(F.lit(1)).alias("address_rows"))
+    address_rows = (
+        addresses.where(F.col("customerID").isNotNull())
+        .groupBy("customerID")
+        .agg(F.count(F.lit(1)).alias("address_rows"))
+    )
     return summary_rows.join(address_rows, "customerID", "inner").select(
         "customerID",
         "summary_rows",
