@@ -7,6 +7,7 @@ executor sees the same files and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,16 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, as configured on the cluster."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, as configured on the cluster.
+
+    A local-mode session (one machine) that names none gets a fresh
+    temporary folder; any other session must name a shared one.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerkit-checkpoints-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise NoSharedFolder(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
