@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.arith import as_double, average_half_up, divide_or_null, round_half_up
+from ..functions.arith import as_double, average_half_up, divide_or_null
 
 
 def account_list_agg() -> Column:
@@ -86,11 +86,6 @@ def rounded_ratio(accounts: DataFrame) -> DataFrame:
     )
 
 
-def rounded_double_ratio(accounts: DataFrame) -> DataFrame:
-    """Rounding applied to the double ratio, as the original job did."""
-    return balance_ratio(accounts).select("customerID", round_half_up("ratio", 2).alias("rounded"))
-
-
 def total_as_double(accounts: DataFrame) -> DataFrame:
     """``(customerID, total_double)``: the integer total as a double."""
     return count_and_total(accounts).select("customerID", as_double("totalBalance").alias("total_double"))

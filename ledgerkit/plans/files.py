@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import ACCOUNT, ADDRESS, CUSTOMER
-from ..sources.csv import FEED_HEADERS, feed_lines_of, feed_of, parse_lines
+from ..sources.csv import FEED_HEADERS, FEED_SCHEMAS, feed_lines_of, feed_of, parse_lines
 from ..sources.feeds import FeedFolder
 
 # A double-quoted field; inside it a backslash escapes the next character.
@@ -25,8 +24,7 @@ QUOTED_FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 def scan_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Typed rows of one feed's delivered files, with file_name and line_no."""
-    schema = {"accounts": ACCOUNT, "customers": CUSTOMER, "addresses": ADDRESS}[feed]
-    return parse_lines(feed_lines_of(lines, feed), schema)
+    return parse_lines(feed_lines_of(lines, feed), FEED_SCHEMAS[feed])
 
 
 def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:

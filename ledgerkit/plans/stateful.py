@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph, incremental, snapshot, validation
-from ..sources.feeds import FeedFolder
+from ..sources.feeds import FeedFolder, utc_day_number
 from ..sources.versioned import VersionedTable
 from ..sources.workspace import scratch_path
 from .reference_sql import int_text_sql
@@ -42,20 +42,27 @@ FROM (SELECT *, CASE WHEN nullif(customerID, '') IS NULL THEN 'missing_customer_
       FROM accounts)"""
 
 
-def month_batches(accounts: DataFrame) -> list[str]:
-    """Delivery months (``YYYY-MM`` of loaded_at, UTC) present, ascending."""
-    months = accounts.select(F.date_format(F.col("loaded_at"), "yyyy-MM").alias("m")).distinct().orderBy("m")
-    return [r["m"] for r in months.collect()]
+def delivery_quarter(loaded_at: F.Column) -> F.Column:
+    """``YYYY-Qn`` of a UTC arrival time (session-zone free)."""
+    day = F.date_from_unix_date(utc_day_number(loaded_at))
+    return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
+
+
+def quarter_batches(accounts: DataFrame) -> list[str]:
+    """Delivery quarters present in ``accounts``, ascending (a handful of
+    small values reach the driver, never rows)."""
+    quarters = accounts.select(delivery_quarter(F.col("loaded_at")).alias("q")).distinct().orderBy("q")
+    return [r["q"] for r in quarters.collect()]
 
 
 def account_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the account feed into a stored snapshot, one delivery month per
-    batch, and return the final snapshot (one row per account ID)."""
+    """Upsert the account feed into a stored snapshot, one delivery quarter
+    per batch, and return the final snapshot (one row per account ID)."""
     accounts = FeedFolder(spark, folder).accounts()
     table = VersionedTable(spark, scratch_path(spark, "account-snapshot"))
-    month = F.date_format(F.col("loaded_at"), "yyyy-MM")
-    for m in month_batches(accounts):
-        snapshot.merge_batch(table, accounts.where(month == m), f"month-{m}")
+    quarter = delivery_quarter(F.col("loaded_at"))
+    for q in quarter_batches(accounts):
+        snapshot.merge_batch(table, accounts.where(quarter == q), f"quarter-{q}")
     return table.current(snapshot.SNAPSHOT)
 
 

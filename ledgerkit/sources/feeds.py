@@ -94,11 +94,6 @@ class FeedFolder:
         return self.addresses().select("addressID", "customerID", "address")
 
 
-def raw_accounts_as_delivered(raw: DataFrame) -> DataFrame:
-    """Account rows with text exactly as stored (no NULL mapping)."""
-    return raw.select("customerID", "accountID", "balance", "as_of", "loaded_at")
-
-
 def utc_day_number(ts) -> F.Column:
     """Days since 1970-01-01 of a timestamp's UTC calendar day (session-zone free)."""
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")

@@ -25,8 +25,8 @@ def test_snapshot_matches_sql(spark, sf001):
 
 def test_snapshot_is_order_and_replay_independent(spark, sf0001, workdir):
     accounts = FeedFolder(spark, sf0001).accounts()
-    month = F.date_format("loaded_at", "yyyy-MM")
-    months = stateful.month_batches(accounts)
+    month = stateful.delivery_quarter(F.col("loaded_at"))
+    months = stateful.quarter_batches(accounts)
     forward = VersionedTable(spark, f"{workdir}/fwd")
     backward = VersionedTable(spark, f"{workdir}/bwd")
     for m in months:
