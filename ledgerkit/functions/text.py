@@ -55,8 +55,12 @@ def parse_int_text(col: Column | str) -> Column:
     empty, NULL) gives NULL, and the row is kept.
     """
     src, dst = decimal_digit_fold()
-    folded = F.translate(as_column(col), src, dst)
-    return F.when(folded.rlike(INT_TEXT_PATTERN), folded.try_cast("int"))
+    text = as_column(col)
+    folded = F.translate(text, src, dst)
+    # Most balances are plain ASCII; only the rest pay for the digit fold.
+    return F.when(text.rlike(INT_TEXT_PATTERN), text.try_cast("int")).when(
+        folded.rlike(INT_TEXT_PATTERN), folded.try_cast("int")
+    )
 
 
 def trim_spaces(col: Column | str) -> Column:
