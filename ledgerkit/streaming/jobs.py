@@ -10,9 +10,11 @@ Sinks:
 * row-for-row outputs (parsed addresses, documents) append to a Parquet file
   sink, which commits each micro-batch exactly once through its metadata log;
 * keyed aggregates (measures, summary, daily totals) go through
-  ``foreachBatch`` into a ``VersionedTable``. Each micro-batch's rows replace
-  the stored rows of their keys, and the batch ID is logged with the commit,
-  so a micro-batch replayed after a stop is recognised and skipped.
+  ``foreachBatch`` into a ``ChangeLog``: in update mode a micro-batch holds
+  the complete new rows of exactly the keys it changed, so they are appended
+  with the micro-batch ID and nothing stored is read or rewritten. Readers
+  take each key's newest rows; a micro-batch replayed after a stop appends
+  identical rows, which the read collapses.
 
 Stream state grows with the number of keys (customers, open days), not with
 the number of rows. On a cluster, run these with the RocksDB state store
@@ -22,7 +24,6 @@ the number of rows. On a cluster, run these with the RocksDB state store
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from ..operators.measures import account_count_agg, account_list_agg, total_bala
 from ..operators.quality import DAY_MICROS
 from ..schemas import DOCUMENT, SUMMARY
 from ..sources.feeds import typed_accounts, typed_addresses, utc_day_number
-from ..sources.versioned import VersionedTable
+from ..sources.changelog import ChangeLog
 from ..plans.reference_sql import half_up_sql, with_feeds
 
 RAW_ACCOUNTS = T.StructType(
@@ -82,30 +83,24 @@ def address_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -
     return typed_addresses(read_landed(spark, path, RAW_ADDRESSES, files_per_trigger))
 
 
-def upsert_by_key(table: VersionedTable, schema: T.StructType, key: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the stored rows of every key in
-    the micro-batch with the micro-batch's rows for it."""
+def _run(writer, available_now: bool) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch-{epoch}"
-        if batch_id in table.applied_batches():
-            return
-        rows = batch.select(*schema.fieldNames()).persist()
-        try:
-            kept = table.current(schema).join(rows.select(key), key, "left_anti")
-            table.commit(kept.unionByName(rows), batch_id)
-        finally:
-            rows.unpersist()
 
-    return apply
+def measures_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, MEASURES, "customerID")
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def summary_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, SUMMARY, "customerID")
+
+
+def daily_totals_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, DAILY_TOTALS, "day")
 
 
 def start_account_measures(
-    accounts: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True
+    accounts: DataFrame, table: ChangeLog, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Per-customer count, total and average over the account stream.
 
@@ -121,19 +116,19 @@ def start_account_measures(
     writer = (
         measures.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_by_key(table, MEASURES, "customerID"))
+        .foreachBatch(table.writer())
     )
     return _run(writer, available_now)
 
 
 def start_account_summary(
-    accounts: DataFrame, customers: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True
+    accounts: DataFrame, customers: DataFrame, table: ChangeLog, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """The customer account summary kept current as account rows stream in.
 
     The stream keeps per-customer measures as state; each micro-batch joins
-    the changed customers to their (static) name rows and replaces those
-    customers' rows in the stored summary.
+    the changed customers to their (static) name rows and appends those
+    customers' new summary rows to the change log.
     """
     names = customer_names(customers)
     measures = (
@@ -142,19 +137,11 @@ def start_account_summary(
         .agg(account_list_agg(), account_count_agg(), total_balance_agg())
     )
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch-{epoch}"
-        if batch_id in table.applied_batches():
-            return
-        batch.persist()
-        try:
-            changed = batch.join(names, "customerID", "inner").withColumn(
-                "averageBalance", average_half_up("totalBalance", "numberAccounts")
-            )
-            kept = table.current(SUMMARY).join(batch.select("customerID"), "customerID", "left_anti")
-            table.commit(kept.unionByName(changed.select(*SUMMARY.fieldNames())), batch_id)
-        finally:
-            batch.unpersist()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.join(names, "customerID", "inner").withColumn(
+            "averageBalance", average_half_up("totalBalance", "numberAccounts")
+        )
+        table.append(changed, batch_id)
 
     writer = measures.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
@@ -202,7 +189,7 @@ def _day_of_window(window_start: F.Column) -> F.Column:
 
 
 def start_daily_totals(
-    accounts: DataFrame, table: VersionedTable, checkpoint: str, grace_hours: int = 48, available_now: bool = True
+    accounts: DataFrame, table: ChangeLog, checkpoint: str, grace_hours: int = 48, available_now: bool = True
 ) -> StreamingQuery:
     """Row count and balance total per UTC balance day, each day emitted once
     it is closed: the watermark trails the latest as_of by the grace period,
@@ -217,29 +204,23 @@ def start_daily_totals(
         .select(_day_of_window(F.col("window.start")).alias("day"), "rows", "total_balance")
     )
 
-    def append(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch-{epoch}"
-        if batch_id in table.applied_batches():
-            return
-        table.commit(table.current(DAILY_TOTALS).unionByName(batch.select(*DAILY_TOTALS.fieldNames())), batch_id)
-
-    writer = totals.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
+    writer = totals.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(table.writer())
     return _run(writer, available_now)
 
 
-def close_open_days(
-    spark: SparkSession, landed: str, table: VersionedTable, grace_hours: int = 48
-) -> DataFrame:
+# Sequence number of the end-of-feed flush: after any micro-batch ID.
+END_OF_FEED = 2**62
+
+
+def close_open_days(spark: SparkSession, landed: str, table: ChangeLog, grace_hours: int = 48) -> DataFrame:
     """At the end of a feed, emit the days the watermark never closed.
 
     No row of an unclosed day was dropped, so recomputing those days in batch
     from the landed files gives exactly what the stream held in state. Only
     days after the last emitted one are read (a range filter on as_of that
-    reaches the Parquet scan).
+    reaches the Parquet scan). Running it again appends the same rows.
     """
-    if "end-of-feed" in table.applied_batches():
-        return table.current(DAILY_TOTALS)
-    emitted = table.current(DAILY_TOTALS)
+    emitted = table.latest()
     last = emitted.agg(F.max("day")).first()[0]
     rows = counted_rows(typed_accounts(spark.read.schema(RAW_ACCOUNTS).parquet(landed)), grace_hours)
     if last is not None:
@@ -250,8 +231,8 @@ def close_open_days(
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("balance").cast("bigint").alias("total_balance"))
         .join(emitted.select("day"), "day", "left_anti")
     )
-    table.commit(emitted.unionByName(open_days), "end-of-feed")
-    return table.current(DAILY_TOTALS)
+    table.append(open_days, END_OF_FEED)
+    return table.latest()
 
 
 # What the streams' final tables equal, over the whole feeds (DuckDB).
