@@ -9,7 +9,7 @@ none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.address import part_count
@@ -144,3 +144,33 @@ def late_account_rows(raw_accounts: DataFrame, grace_days: int = 2) -> DataFrame
         .select("customerID", "accountID", "as_of", "loaded_at", late.alias("days_late"))
         .where(F.col("days_late") >= grace_days)
     )
+
+
+def balance_history(accounts: DataFrame) -> DataFrame:
+    """Per account, its distinct balance snapshots in as_of order with the
+    change from the previous snapshot.
+
+    Repeated deliveries of one snapshot (same account, owner, as_of and
+    balance) count once. Snapshots of one account are ordered by as_of, then
+    owner, then balance (NULLs last), so ties order the same way every run.
+    The window is partitioned by accountID, which no owner can make hot: an
+    account has only the rows of its own snapshots.
+    """
+    snapshots = (
+        accounts.select("accountID", "customerID", "as_of", "balance")
+        .where(F.col("accountID").isNotNull() & F.col("as_of").isNotNull())
+        .distinct()
+    )
+    order = Window.partitionBy("accountID").orderBy(
+        "as_of", F.col("customerID").asc_nulls_last(), F.col("balance").asc_nulls_last()
+    )
+    previous = F.lag("balance").over(order)
+    return snapshots.select(
+        "accountID",
+        "customerID",
+        "as_of",
+        "balance",
+        previous.alias("previous_balance"),
+        (F.col("balance").cast("bigint") - previous).alias("change"),
+        F.row_number().over(order).cast("int").alias("snapshot_no"),
+    )

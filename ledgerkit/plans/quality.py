@@ -121,3 +121,21 @@ SELECT customerID, accountID, as_of, loaded_at,
 FROM accounts
 WHERE as_of IS NOT NULL
   AND epoch_us(loaded_at) >= (floor(epoch_us(as_of) / 86400000000) + 3) * 86400000000"""
+
+
+def account_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's balance snapshots in as_of order, with the change from
+    the previous snapshot."""
+    return q.balance_history(FeedFolder(spark, folder).accounts())
+
+
+ACCOUNT_BALANCE_HISTORY_SQL = with_feeds(
+    """
+SELECT accountID, customerID, as_of, balance,
+       lag(balance) OVER w AS previous_balance,
+       CAST(balance AS BIGINT) - lag(balance) OVER w AS change,
+       CAST(row_number() OVER w AS INTEGER) AS snapshot_no
+FROM (SELECT DISTINCT accountID, customerID, as_of, balance FROM acc
+      WHERE accountID IS NOT NULL AND as_of IS NOT NULL)
+WINDOW w AS (PARTITION BY accountID ORDER BY as_of, customerID ASC NULLS LAST, balance ASC NULLS LAST)"""
+)
