@@ -27,6 +27,7 @@ from ..functions.arith import average_half_up
 from ..schemas import SUMMARY
 from ..sources.feeds import utc_day_number
 from ..sources.versioned import VersionedTable
+from ..sources.workspace import shared_folder
 from .customers import customer_names
 from .measures import account_count_agg, account_list_agg, total_balance_agg
 
@@ -105,6 +106,7 @@ def refresh_daily(
 ) -> DataFrame:
     """Apply every pending loaded_at day of ``accounts`` in day order and
     return the stored summary after the last one."""
+    shared_folder(customers.sparkSession)
     names = customer_names(customers).checkpoint()
     done = table.applied_batches()
     pending = [d for d in day_batches(accounts) if f"day-{d}" not in done]

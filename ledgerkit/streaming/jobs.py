@@ -38,6 +38,7 @@ from ..operators.quality import DAY_MICROS
 from ..schemas import DOCUMENT, SUMMARY
 from ..sources.feeds import typed_accounts, typed_addresses, utc_day_number
 from ..sources.changelog import ChangeLog
+from ..sources.workspace import shared_folder
 from ..plans.reference_sql import half_up_sql, with_feeds
 
 RAW_ACCOUNTS = T.StructType(
@@ -128,9 +129,11 @@ def start_account_summary(
 
     The stream keeps per-customer measures as state; each micro-batch joins
     the changed customers to their (static) name rows and appends those
-    customers' new summary rows to the change log.
+    customers' new summary rows to the change log. The distinct names are
+    computed once and checkpointed, not once per micro-batch.
     """
-    names = customer_names(customers)
+    shared_folder(customers.sparkSession)
+    names = customer_names(customers).checkpoint()
     measures = (
         accounts.where(F.col("customerID").isNotNull())
         .groupBy("customerID")
