@@ -28,10 +28,13 @@ class NotConverged(RuntimeError):
 
 def account_links(accounts: DataFrame) -> DataFrame:
     """Undirected edges ``(a, b)`` with ``a > b`` between customers sharing an
-    account: each owner linked to its account's smallest owner."""
+    account: each owner linked to its account's smallest owner. One exchange
+    on accountID serves the de-duplication, the smallest-owner aggregate and
+    the join back."""
     pairs = (
         accounts.select("accountID", "customerID")
         .where(F.col("accountID").isNotNull() & F.col("customerID").isNotNull())
+        .repartition("accountID")
         .distinct()
     )
     anchors = pairs.groupBy("accountID").agg(F.min("customerID").alias("anchor"))
