@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from .addresses import place_columns
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well inside
-# a 2% (and 5%) error bound, and small counts are exact in its sparse mode.
+# HyperLogLog++ relative standard deviation. Per-group sketches use 1%
+# (about 12 KiB each, well inside a 5% bound); the single whole-feed sketch
+# uses 0.5% (one 48 KiB sketch per task) to stay well inside a 2% bound.
 DISTINCT_RSD = 0.01
+GLOBAL_DISTINCT_RSD = 0.005
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -22,7 +24,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def distinct_account_ids(accounts: DataFrame) -> DataFrame:
     """One row: estimated number of distinct non-null account IDs."""
-    return accounts.agg(F.approx_count_distinct("accountID", DISTINCT_RSD).alias("accounts"))
+    return accounts.agg(F.approx_count_distinct("accountID", GLOBAL_DISTINCT_RSD).alias("accounts"))
 
 
 def distinct_customers_by_country(addresses: DataFrame) -> DataFrame:
