@@ -303,3 +303,40 @@ def test_field_count_survives_very_long_quoted_fields(spark):
     assert (row["feed"], row["header_ok"], row["data_rows"], row["short_rows"], row["long_rows"]) == (
         "addresses", True, 3, 1, 1
     )
+
+
+def test_document_stage_refuses_missing_or_misfit_summary(spark, feeds, workdir):
+    from ledgerkit.plans.jobs import write_documents
+    from ledgerkit.schemas import SchemaMismatch as Misfit
+
+    accounts, customers, addresses = feeds
+    with pytest.raises(IncompleteOutput):
+        write_documents(spark, os.path.join(workdir, "no-summary"), addresses, os.path.join(workdir, "docs"))
+    misfit = os.path.join(workdir, "misfit")
+    cust_ops.summarize(accounts, customers).withColumn("totalBalance", F.col("totalBalance").cast("string")).write.parquet(misfit)
+    with pytest.raises(Misfit):
+        write_documents(spark, misfit, addresses, os.path.join(workdir, "docs"))
+    assert not os.path.exists(os.path.join(workdir, "docs"))
+
+
+def test_stored_summary_reads_back_case_insensitively_without_extras(spark, feeds, workdir):
+    accounts, customers, _ = feeds
+    path = os.path.join(workdir, "stored")
+    cust_ops.summarize(accounts, customers).withColumnRenamed("surname", "SURNAME").withColumn("extra", F.lit(1)).write.parquet(path)
+    back = read_parquet(spark, path, SUMMARY)
+    assert back.columns == SUMMARY.fieldNames()
+    assert rows_of(back) == _expected(spark, EXPECTED_SUMMARY, SUMMARY)
+
+
+def test_document_stage_reads_only_the_summary_columns_it_needs(spark, feeds, workdir):
+    accounts, customers, addresses = feeds
+    path = os.path.join(workdir, "summary-for-docs")
+    write_parquet(cust_ops.summarize(accounts, customers), path)
+    docs = cust_ops.documents(read_parquet(spark, path, SUMMARY), addresses)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        docs.explain()
+    scan = [line for line in out.getvalue().splitlines() if "FileScan parquet" in line]
+    assert len(scan) == 1
+    assert "ReadSchema: struct<customerID:string,forename:string,surname:string,accounts:array<string>>" in scan[0]
+    assert "PushedFilters: [IsNotNull(customerID)]" in scan[0]
