@@ -340,3 +340,14 @@ def test_document_stage_reads_only_the_summary_columns_it_needs(spark, feeds, wo
     assert len(scan) == 1
     assert "ReadSchema: struct<customerID:string,forename:string,surname:string,accounts:array<string>>" in scan[0]
     assert "PushedFilters: [IsNotNull(customerID)]" in scan[0]
+
+
+def test_empty_inputs_give_empty_outputs_with_the_right_schema(spark):
+    accounts = spark.createDataFrame([], ACCOUNT)
+    customers = spark.createDataFrame([], "customerID string, forename string, surname string")
+    addresses = spark.createDataFrame([], "addressID string, customerID string, address string")
+    summary = cust_ops.summarize(accounts, customers)
+    docs = cust_ops.documents(summary, addresses)
+    assert same_shape(summary.schema, SUMMARY) and summary.count() == 0
+    assert docs.columns == ["customerID", "forename", "surname", "accounts", "streetNumber", "streetName", "city", "country"]
+    assert docs.count() == 0
