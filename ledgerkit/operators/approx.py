@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from .addresses import place_columns
 
 # HyperLogLog++ relative standard deviation. Per-group sketches use 1%
-# (about 12 KiB each, well inside a 5% bound); the single whole-feed sketch
-# uses 0.5% (one 48 KiB sketch per task) to stay well inside a 2% bound.
+# (2^14 registers, about 12 KiB each, well inside a 5% bound); the single
+# whole-feed sketch asks for 0.7% (2^15 registers, 0.61% expected error),
+# keeping a 2% bound more than three standard errors away.
 DISTINCT_RSD = 0.01
-GLOBAL_DISTINCT_RSD = 0.005
+GLOBAL_DISTINCT_RSD = 0.007
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
