@@ -351,3 +351,33 @@ def test_empty_inputs_give_empty_outputs_with_the_right_schema(spark):
     assert same_shape(summary.schema, SUMMARY) and summary.count() == 0
     assert docs.columns == ["customerID", "forename", "surname", "accounts", "streetNumber", "streetName", "city", "country"]
     assert docs.count() == 0
+
+
+def test_summary_changes_between_two_loads(spark):
+    cols = "customerID string, forename string, surname string, accounts array<string>, totalBalance bigint, numberAccounts bigint, averageBalance double"
+    before = spark.createDataFrame(
+        [
+            ("C1", "Ada", None, ["A1"], 10, 1, 10.0),  # unchanged, NULL surname
+            ("C2", "Bo", "Reed", ["A2"], 5, 1, 5.0),  # gains an account
+            ("C3", "Cy", "Lake", ["A3"], None, 1, None),  # NULL total becomes 4
+            ("C4", "Di", "Moss", ["A4"], 1, 1, 1.0),  # gone
+        ],
+        cols,
+    )
+    after = spark.createDataFrame(
+        [
+            ("C1", "Ada", None, ["A1"], 10, 1, 10.0),
+            ("C2", "Bo", "Reed", ["A2", "A5"], 5, 2, 2.5),
+            ("C3", "Cy", "Lake", ["A3"], 4, 1, 4.0),
+            ("C5", "Ed", "Fern", ["A6"], 7, 1, 7.0),  # new
+        ],
+        cols,
+    )
+    got = {r["customerID"]: (r["change"], r["old_numberAccounts"], r["new_numberAccounts"], r["old_totalBalance"], r["new_totalBalance"])
+           for r in reports.summary_changes(before, after).collect()}
+    assert got == {
+        "C2": ("changed", 1, 2, 5, 5),
+        "C3": ("changed", 1, 1, None, 4),
+        "C4": ("removed", 1, None, 1, None),
+        "C5": ("added", None, 1, None, 7),
+    }
