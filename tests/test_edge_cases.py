@@ -381,3 +381,24 @@ def test_summary_changes_between_two_loads(spark):
         "C4": ("removed", 1, None, 1, None),
         "C5": ("added", None, 1, None, 7),
     }
+
+
+def test_one_pass_load_changes_equal_the_two_summary_comparison(spark):
+    # Made-up rows: loads before and after a cutoff.
+    cutoff = dt.datetime(2026, 6, 1)
+    early, late = dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 2)
+    rows = [
+        ("C1", "A1", 10, early), ("C2", "A2", 5, early), ("C2", "A5", None, late),
+        ("C3", "A3", None, early), ("C3", None, 4, late), ("C5", "A6", 7, late), ("C6", "A7", 1, early),
+    ]
+    accounts = spark.createDataFrame(rows, "customerID string, accountID string, balance int, loaded_at timestamp")
+    customers = spark.createDataFrame(
+        [("C1", "Ada", None), ("C2", "Bo", "Reed"), ("C3", "Cy", "Lake"), ("C5", "Ed", "Fern"), ("C6", "Fi", "Oak")],
+        "customerID string, forename string, surname string",
+    )
+    before = cust_ops.summarize(accounts.where(F.col("loaded_at") < F.lit(cutoff)).drop("loaded_at"), customers)
+    after = cust_ops.summarize(accounts.drop("loaded_at"), customers)
+    two_pass = rows_of(reports.summary_changes(before, after))
+    one_pass = rows_of(reports.load_changes(accounts, customers, F.lit(cutoff)))
+    assert one_pass == two_pass
+    assert {k[0] for k in one_pass} == {"C2", "C3", "C5"}
