@@ -12,7 +12,8 @@ from a commit log next to the data:
 
 A stop before the log append leaves an unlogged folder that the re-run
 overwrites. The log holds one tiny row per batch, so reading it on the driver
-is bounded by the number of batches, not by the data.
+is bounded by the number of batches, not by the data. One job writes a table
+at a time; concurrent writers need a transactional table format.
 """
 
 from __future__ import annotations
