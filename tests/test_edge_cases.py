@@ -402,3 +402,14 @@ def test_one_pass_load_changes_equal_the_two_summary_comparison(spark):
     one_pass = rows_of(reports.load_changes(accounts, customers, F.lit(cutoff)))
     assert one_pass == two_pass
     assert {k[0] for k in one_pass} == {"C2", "C3", "C5"}
+
+
+def test_cluster_settings_size_shuffles_from_the_input():
+    from ledgerkit.session import cluster_conf
+
+    small = cluster_conf()
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert "spark.sql.shuffle.partitions" not in small
+    big = cluster_conf(100 * (1 << 40))  # 100 TiB of feeds
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
