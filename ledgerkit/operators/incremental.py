@@ -60,11 +60,15 @@ def apply_batch(table: VersionedTable, batch: DataFrame, names: DataFrame, batch
         .agg(account_list_agg(), account_count_agg(), total_balance_agg())
         .join(names.select("customerID"), "customerID", "left_semi")
     )
+    # One exchange of the stored table on customerID marks the rows of
+    # touched customers; both the previous measures and the rows kept as
+    # they are come from it.
     stored = table.current(SUMMARY)
+    marked = stored.join(delta.select("customerID", F.lit(True).alias("_touched")), "customerID", "left")
     before = (
-        stored.select("customerID", "accounts", "numberAccounts", "totalBalance")
+        marked.where(F.col("_touched"))
+        .select("customerID", "accounts", "numberAccounts", "totalBalance")
         .dropDuplicates(["customerID"])
-        .join(delta.select("customerID"), "customerID", "left_semi")
     )
     d, b = delta.alias("d"), before.alias("b")
     merged = d.join(b, "customerID", "left").select(
@@ -78,7 +82,7 @@ def apply_batch(table: VersionedTable, batch: DataFrame, names: DataFrame, batch
         .withColumn("averageBalance", average_half_up("totalBalance", "numberAccounts"))
         .select(*SUMMARY.fieldNames())
     )
-    kept = stored.join(delta.select("customerID"), "customerID", "left_anti")
+    kept = marked.where(F.col("_touched").isNull()).drop("_touched")
     table.commit(kept.unionByName(touched), ids)
     return True
 
