@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,10 +50,20 @@ class ChangeLog:
             return self.spark.createDataFrame([], stored)
 
     def latest(self) -> DataFrame:
-        """The latest rows of every key (a grouped max and a semi join)."""
-        log = self._log()
-        newest = log.groupBy(self.key).agg(F.max(SEQ).alias(SEQ))
-        return log.join(newest, [self.key, SEQ], "left_semi").drop(SEQ).distinct()
+        """The latest rows of every key: the newest sequence number per key
+        over a window partitioned by the key, so the log is shuffled once
+        (the final de-duplication reuses that partitioning). A key's window
+        holds one row group per change of that key (spilled to disk when
+        large); a long-running log should be compacted now and then by
+        writing ``latest()`` as a new base."""
+        newest = F.max(SEQ).over(Window.partitionBy(self.key))
+        return (
+            self._log()
+            .withColumn("_newest", newest)
+            .where(F.col(SEQ) == F.col("_newest"))
+            .select(*self.schema.fieldNames())
+            .distinct()
+        )
 
     def last_seq(self) -> int | None:
         return self._log().agg(F.max(SEQ)).first()[0]
