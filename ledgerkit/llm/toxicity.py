@@ -27,6 +27,7 @@ LEAST_RATIO = 20.0  # of a term's rate in toxic documents to that in clean ones
 LEAST_FUZZY_LENGTH = 5  # shorter terms must be spelled exactly
 LEARN_ROWS = 20_000  # labelled documents that the regression learns from, at most
 CONTEXT = 60  # characters on either side of a hit in which quote marks count
+KNOWN_WORDS = 500_000  # words whose term a task remembers, about
 QUOTES = "\"“”„«»"
 
 
@@ -35,27 +36,29 @@ class FuzzyLexicon:
 
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
-        self.trie: dict = {}
-        self.halves: set[tuple[str, int]] = set()  # with the lengths of words that may hold them
+        # One edit leaves one half of a term as it is, so terms are kept in a
+        # trie for each half and each length that a word one edit away can have.
+        self.tries: dict[tuple[str, int], dict] = {}
         for term in weights:
             if len(term) >= LEAST_FUZZY_LENGTH:
                 middle = len(term) // 2
-                for length in range(len(term) - 1, len(term) + 2):
-                    self.halves |= {(term[:middle], length), (term[middle:], length)}
-                node = self.trie
-                for letter in term:
-                    node = node.setdefault(letter, {})
-                node[""] = term
+                for half in {term[:middle], term[middle:]}:
+                    for length in range(len(term) - 1, len(term) + 2):
+                        node = self.tries.setdefault((half, length), {})
+                        for letter in term:
+                            node = node.setdefault(letter, {})
+                        node[""] = term
 
     def find(self, word: str) -> str | None:
         """The term that ``word`` is, or is one edit away from."""
         if word in self.weights:
             return word
-        # One edit leaves one half of a term as it is.
         size = len(word)
         for n in range(max(2, (size - 1) // 2), size // 2 + 2):
-            if (word[:n], size) in self.halves or (word[-n:], size) in self.halves:
-                return self._walk(self.trie, word, {(0, 0)})
+            for half in (word[:n], word[-n:]):
+                trie = self.tries.get((half, size))
+                if trie and (term := self._walk(trie, word, {(0, 0)})):
+                    return term
         return None
 
     def _walk(self, node: dict, word: str, states: set[tuple[int, int]]) -> str | None:
@@ -110,7 +113,7 @@ def _features(rows: DataFrame, weights: dict[str, float], keep: str) -> DataFram
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = FuzzyLexicon(weights)
         for batch in batches:
-            known: dict[str, str | None] = {}
+            known = {}
             yield pd.DataFrame({keep: batch[keep], "features": [text_features(t, lexicon, known) for t in batch["text"]]})
 
     kind = rows.schema[keep].dataType.simpleString()
@@ -178,8 +181,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon = FuzzyLexicon(weights)
+        known: dict[str, str | None] = {}
         for texts in batches:
-            known: dict[str, str | None] = {}
+            if len(known) > KNOWN_WORDS:
+                known.clear()
             x = np.array([text_features(t, lexicon, known) for t in texts]).reshape(-1, 5)
             yield pd.Series(1 / (1 + np.exp(-np.clip(x @ model[:-1] + model[-1], -30, 30))))
 
