@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 from ..sources.workspace import shared_folder
 
 
-class NotConverged(RuntimeError):
-    pass
-
-
 def account_links(accounts: DataFrame) -> DataFrame:
     """Undirected edges ``(a, b)`` with ``a > b`` between customers sharing an
     account: each owner linked to its account's smallest owner. One exchange
@@ -74,13 +70,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return members.where(F.col("a") != F.col("m")).select("a", F.col("m").alias("b")).distinct()
 
 
-def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``edges``; root is the smallest node
-    of its component. Raises ``NotConverged`` rather than return a partial
-    answer."""
+    of its component. Rounds go on until one changes nothing."""
     shared_folder(edges.sparkSession)  # fail early without a checkpoint folder
     current = edges.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
         current = nxt
@@ -89,7 +84,6 @@ def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("root"))
             ).distinct()
-    raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
 
 
 def customer_groups(accounts: DataFrame) -> DataFrame:

@@ -1,99 +1,86 @@
-"""Keep the stored customer summary current as account batches arrive.
-
-Each batch (one UTC calendar day of loaded_at) touches some customers. Their
-new measures are their stored measures plus the batch's own measures: lists
-concatenate, counts and totals add. That merge is associative, so the stored
-table after the last batch equals the summary over all rows, and only the
-touched customers' rows change. Customers without a customer row never reach
-the summary, so the stored summary is the whole state; no raw account rows
-are kept.
-
-Batches are applied in day order and committed as new table versions with
-their batch IDs in the commit log (``VersionedTable``); a re-run skips
-batches already logged, so a restart neither skips nor double counts a
-batch. In daily operation one day is pending and each run commits it. When a
-backlog of days is pending, ``days_per_commit`` folds that many consecutive
-days into one commit, still logging every day: by associativity the stored
-table equals the one day-by-day commits would leave at that point, at a
-fraction of the fixed per-commit cost.
+"""Keep the customer summary current as account rows arrive day by day.
+
+What each UTC day of loaded_at adds to each customer (account IDs, count and
+total) is stored in that day's folder, for every customer, named or not. The
+summary after any day is the sum of the folders up to it, joined to the names
+known by then. So a customer row that arrives after its account rows loses
+nothing, a rerun overwrites only the day it repeats, and a day that has gained
+rows since is written again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arith import average_half_up
 from ..schemas import SUMMARY
 from ..sources.feeds import utc_day_number
-from ..sources.versioned import VersionedTable
-from ..sources.workspace import shared_folder
 from .customers import customer_names
 from .measures import account_count_agg, account_list_agg, total_balance_agg
 
-DAY_SECONDS = 86_400
+ADDITIONS = "customerID string, accounts array<string>, numberAccounts long, totalBalance long, rows long, day int"
 
 
-def _add_totals(a: F.Column, b: F.Column) -> F.Column:
-    """Sum of two nullable totals; NULL only when both are NULL."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("bigint")).otherwise(
-        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+def day_additions(accounts: DataFrame) -> DataFrame:
+    """What each day of ``accounts`` (typed rows with loaded_at) adds to each customer."""
+    return (
+        accounts.where(F.col("customerID").isNotNull())
+        .groupBy("customerID", utc_day_number(F.col("loaded_at")).alias("day"))
+        .agg(account_list_agg(), account_count_agg(), total_balance_agg(), F.count("*").alias("rows"))
     )
 
 
-def apply_batch(table: VersionedTable, batch: DataFrame, names: DataFrame, batch_id: str | list[str]) -> bool:
-    """Fold typed account rows into the stored summary as one commit.
-
-    ``names`` are the distinct customer name rows (``customer_names``).
-    ``batch_id`` may list several batch IDs when ``batch`` holds several
-    batches. Returns False, changing nothing, when they were all applied.
-    """
-    ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
-    done = table.applied_batches()
-    if all(b in done for b in ids):
-        return False
-    if any(b in done for b in ids):
-        raise ValueError(f"batches {ids} were partly applied before; apply the missing ones alone")
-    delta = (
-        batch.where(F.col("customerID").isNotNull())
-        .groupBy("customerID")
-        .agg(account_list_agg(), account_count_agg(), total_balance_agg())
-        .join(names.select("customerID"), "customerID", "left_semi")
-    )
-    # One exchange of the stored table on customerID marks the rows of
-    # touched customers; both the previous measures and the rows kept as
-    # they are come from it.
-    stored = table.current(SUMMARY)
-    marked = stored.join(delta.select("customerID", F.lit(True).alias("_touched")), "customerID", "left")
-    before = (
-        marked.where(F.col("_touched"))
-        .select("customerID", "accounts", "numberAccounts", "totalBalance")
-        .dropDuplicates(["customerID"])
+def stored_additions(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(ADDITIONS).parquet(path)
+    except AnalysisException:  # nothing stored yet
+        return spark.createDataFrame([], ADDITIONS)
+
+
+def changed_days(accounts: DataFrame, stored: DataFrame) -> list[int]:
+    """Days with more or fewer rows than are stored of them; one number per day reaches the driver."""
+    now = (
+        accounts.where(F.col("customerID").isNotNull())
+        .groupBy(utc_day_number(F.col("loaded_at")).alias("day"))
+        .agg(F.count("*").alias("now"))
     )
-    d, b = delta.alias("d"), before.alias("b")
-    merged = d.join(b, "customerID", "left").select(
-        "customerID",
-        F.array_sort(F.concat(F.col("d.accounts"), F.coalesce(F.col("b.accounts"), F.array().cast("array<string>")))).alias("accounts"),
-        _add_totals(F.col("d.totalBalance"), F.col("b.totalBalance")).alias("totalBalance"),
-        (F.col("d.numberAccounts") + F.coalesce(F.col("b.numberAccounts"), F.lit(0))).alias("numberAccounts"),
+    then = stored.groupBy("day").agg(F.sum("rows").alias("then"))
+    return [r["day"] for r in now.join(then, "day", "left").where("then IS NULL OR now != then").collect()]
+
+
+def store_changed_days(accounts: DataFrame, path: str) -> list[int]:
+    """Write the folders of all new or changed days in one job; returns those days."""
+    days = changed_days(accounts, stored_additions(accounts.sparkSession, path))
+    if days:
+        (
+            day_additions(rows_of_days(accounts, days))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(path)
+        )
+    return sorted(days)
+
+
+def summary_after(additions: DataFrame, customers: DataFrame, day: int | None = None) -> DataFrame:
+    """The customer summary over the stored days up to ``day`` (all if left out)."""
+    known = additions if day is None else additions.where(F.col("day") <= day)
+    measures = known.groupBy("customerID").agg(
+        F.array_sort(F.flatten(F.collect_list("accounts"))).alias("accounts"),
+        F.sum("numberAccounts").alias("numberAccounts"),
+        F.sum("totalBalance").alias("totalBalance"),
     )
-    touched = (
-        names.join(merged, "customerID", "inner")
+    return (
+        customer_names(customers)
+        .join(measures, "customerID")
         .withColumn("averageBalance", average_half_up("totalBalance", "numberAccounts"))
         .select(*SUMMARY.fieldNames())
     )
-    kept = marked.where(F.col("_touched").isNull()).drop("_touched")
-    table.commit(kept.unionByName(touched), ids)
-    return True
 
 
-def day_batches(accounts: DataFrame) -> list[int]:
-    """The UTC day numbers of loaded_at present in ``accounts``, ascending.
-
-    One small value per calendar day reaches the driver, never rows.
-    """
-    days = accounts.select(utc_day_number(F.col("loaded_at")).alias("d")).distinct().orderBy("d")
-    return [r["d"] for r in days.collect()]
+DAY_SECONDS = 86_400
 
 
 def rows_of_days(accounts: DataFrame, days: list[int]) -> DataFrame:
@@ -103,18 +90,3 @@ def rows_of_days(accounts: DataFrame, days: list[int]) -> DataFrame:
     end = F.timestamp_seconds(F.lit((max(days) + 1) * DAY_SECONDS))
     in_range = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
     return accounts.where(in_range & utc_day_number(F.col("loaded_at")).isin(days))
-
-
-def refresh_daily(
-    table: VersionedTable, accounts: DataFrame, customers: DataFrame, days_per_commit: int = 1
-) -> DataFrame:
-    """Apply every pending loaded_at day of ``accounts`` in day order and
-    return the stored summary after the last one."""
-    shared_folder(customers.sparkSession)
-    names = customer_names(customers).checkpoint()
-    done = table.applied_batches()
-    pending = [d for d in day_batches(accounts) if f"day-{d}" not in done]
-    for i in range(0, len(pending), days_per_commit):
-        group = pending[i : i + days_per_commit]
-        apply_batch(table, rows_of_days(accounts, group), names, [f"day-{d}" for d in group])
-    return table.current(SUMMARY)

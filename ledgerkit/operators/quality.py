@@ -39,10 +39,12 @@ def customers_without_accounts(accounts: DataFrame, customers: DataFrame) -> Dat
 def accounts_without_customer(raw_accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Account rows, as delivered, whose owner is NULL/empty or not a customer.
 
-    A NULL key never matches, so the anti join keeps those rows as well.
+    A NULL key never matches, so the anti join keeps those rows as well. The
+    customer IDs are not de-duplicated: an aggregate below the join would keep
+    Spark from splitting the partition of an owner with very many rows.
     """
     keyed = raw_accounts.withColumn("_owner", blank_as_null("customerID"))
-    known = _ids(customers).withColumnRenamed("customerID", "_owner")
+    known = customers.select(F.col("customerID").alias("_owner")).where(F.col("_owner").isNotNull())
     return keyed.join(known, "_owner", "left_anti").select("customerID", "accountID", "balance", "loaded_at")
 
 

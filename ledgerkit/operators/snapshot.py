@@ -48,11 +48,8 @@ def latest_per_account(rows: DataFrame) -> DataFrame:
     return rows.select(*cols).where(F.col("accountID").isNotNull()).groupBy("accountID").agg(best).select("w.*")
 
 
-def merge_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
-    """Upsert ``batch`` into the snapshot table; a batch already applied is
-    skipped. Returns True when a new version was written."""
-    if batch_id in table.applied_batches():
-        return False
+def merge_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> None:
+    """Upsert ``batch`` into the snapshot table. Merging a batch again changes
+    nothing but for rows that it has gained since."""
     merged = latest_per_account(table.current(SNAPSHOT).unionByName(batch.select(*SNAPSHOT.fieldNames())))
     table.commit(merged, batch_id)
-    return True

@@ -45,8 +45,9 @@ def write_validated(raw_accounts: DataFrame, path: str) -> None:
 def read_validated(spark: SparkSession, path: str, status: str) -> DataFrame:
     """One of the two tables, with its status restored as a column. A status
     no row had (so no folder was written) reads as an empty table."""
+    schema = "customerID string, accountID string, balance string, loaded_at timestamp, reason string"
     try:
-        table = spark.read.parquet(f"{path.rstrip('/')}/status={status}")
+        table = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/status={status}")
     except AnalysisException:
-        table = spark.read.parquet(path).where(F.lit(False)).drop("status")
+        table = spark.createDataFrame([], schema)
     return table.select("customerID", "accountID", "balance", "loaded_at", F.lit(status).alias("status"), "reason")

@@ -7,6 +7,8 @@ Stored tables go under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +57,21 @@ def quarter_batches(accounts: DataFrame) -> list[str]:
     return [r["q"] for r in quarters.collect()]
 
 
+def in_quarter(quarter: str) -> F.Column:
+    """Whether loaded_at lies in ``YYYY-Qn``, as a range that reaches the Parquet scan."""
+    year, number = int(quarter[:4]), int(quarter[-1])
+    first = [datetime(year + (3 * n) // 12, 3 * n % 12 + 1, 1, tzinfo=timezone.utc) for n in (number - 1, number)]
+    start, end = (F.timestamp_seconds(F.lit(int(moment.timestamp()))) for moment in first)
+    return (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
+
+
 def account_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the account feed into a stored snapshot, one delivery quarter
     per batch, and return the final snapshot (one row per account ID)."""
     accounts = FeedFolder(spark, folder).accounts()
     table = VersionedTable(spark, scratch_path(spark, "account-snapshot"))
-    quarter = delivery_quarter(F.col("loaded_at"))
     for q in quarter_batches(accounts):
-        snapshot.merge_batch(table, accounts.where(quarter == q), f"quarter-{q}")
+        snapshot.merge_batch(table, accounts.where(in_quarter(q)), f"quarter-{q}")
     return table.current(snapshot.SNAPSHOT)
 
 
@@ -76,15 +85,9 @@ SELECT accountID, customerID, balance, as_of, loaded_at FROM (
 WHERE rn = 1"""
 
 
-# Replaying the whole feed is a backlog of a year of days; fold a month per commit.
-BACKLOG_DAYS_PER_COMMIT = 31
-
-
 def summary_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the account feed into a stored summary one loaded_at day at a
-    time; the result is the stored summary after the last day."""
+    """Store what every delivery day adds, then read the summary after the last day."""
     feeds = FeedFolder(spark, folder)
-    table = VersionedTable(spark, scratch_path(spark, "summary-incremental"))
-    return incremental.refresh_daily(
-        table, feeds.account_records_with_arrival(), feeds.customer_records(), days_per_commit=BACKLOG_DAYS_PER_COMMIT
-    )
+    path = scratch_path(spark, "summary-additions")
+    incremental.store_changed_days(feeds.account_records_with_arrival(), path)
+    return incremental.summary_after(incremental.stored_additions(spark, path), feeds.customer_records())

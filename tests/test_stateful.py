@@ -3,12 +3,12 @@ refresh and customer groups through joint accounts."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
-from ledgerkit.operators import graph, incremental, snapshot
-from ledgerkit.operators.customers import customer_names
+from ledgerkit.operators import graph, incremental, snapshot, validation
 from ledgerkit.plans import core, stateful
-from ledgerkit.schemas import SUMMARY
 from ledgerkit.sources.feeds import FeedFolder
 from ledgerkit.sources.versioned import VersionedTable
 
@@ -33,41 +33,64 @@ def test_snapshot_is_order_and_replay_independent(spark, sf0001, workdir):
         snapshot.merge_batch(forward, accounts.where(month == m), m)
     for m in reversed(months):
         snapshot.merge_batch(backward, accounts.where(month == m), m)
-    # A batch re-run after a stop is skipped.
-    assert not snapshot.merge_batch(forward, accounts.where(month == months[0]), months[0])
+    # A batch merged again, as after a stop, changes nothing.
+    snapshot.merge_batch(forward, accounts.where(month == months[0]), months[0])
     assert rows_of(forward.current(snapshot.SNAPSHOT)) == rows_of(backward.current(snapshot.SNAPSHOT))
     # Merging everything at once gives the same table.
     assert rows_of(forward.current(snapshot.SNAPSHOT)) == rows_of(snapshot.latest_per_account(accounts))
 
 
+def test_rows_added_to_a_merged_quarter_reach_the_snapshot(spark, sf0001, workdir):
+    accounts = FeedFolder(spark, sf0001).accounts()
+    quarter = accounts.where(stateful.in_quarter(stateful.quarter_batches(accounts)[0]))
+    table = VersionedTable(spark, f"{workdir}/late")
+    snapshot.merge_batch(table, quarter.where("accountID < 'ACC00000000000020'"), "first")
+    snapshot.merge_batch(table, quarter, "first")
+    assert rows_of(table.current(snapshot.SNAPSHOT)) == rows_of(snapshot.latest_per_account(quarter))
+
+
+def test_quarter_ranges_match_the_calendar(spark, sf0001):
+    accounts = FeedFolder(spark, sf0001).accounts()
+    for name in stateful.quarter_batches(accounts):
+        by_name = stateful.delivery_quarter(F.col("loaded_at")) == name
+        assert accounts.where(by_name != stateful.in_quarter(name)).isEmpty()
+
+
+def test_empty_feed_validates_to_no_rows(spark, sf0001, workdir):
+    validation.write_validated(FeedFolder(spark, sf0001).raw("accounts").limit(0), f"{workdir}/none")
+    for status in (validation.VALID, validation.QUARANTINED):
+        assert validation.read_validated(spark, f"{workdir}/none", status).count() == 0
+
+
 def test_incremental_refresh_equals_summary(spark, sf001):
     assert_same_rows(stateful.summary_incremental_refresh(spark, sf001), sf001, core.CUSTOMER_ACCOUNT_SUMMARY_SQL)
 
 
-def test_incremental_refresh_day_by_day_and_restart(spark, sf0001, workdir):
-    feeds = FeedFolder(spark, sf0001)
-    accounts = feeds.account_records_with_arrival()
-    table = VersionedTable(spark, f"{workdir}/summary")
-    days = incremental.day_batches(accounts)
-    names = customer_names(feeds.customer_records())
-    half = days[:8]
-    for d in half:
-        incremental.apply_batch(table, incremental.rows_of_days(accounts, [d]), names, f"day-{d}")
-    # After each batch: exactly the summary over the rows applied so far,
-    # for customers touched so far.
-    applied = incremental.rows_of_days(accounts, half)
-    expected = core.cust_ops.summarize(applied.drop("loaded_at"), feeds.customer_records())
-    assert rows_of(table.current(SUMMARY)) == rows_of(expected)
-    # A restart with a fresh handle on the same table applies only the rest.
-    restarted = VersionedTable(spark, table.root)
-    incremental.refresh_daily(restarted, accounts, feeds.customer_records(), days_per_commit=128)
-    assert len(restarted.applied_batches()) == len(days)
-    full = core.customer_account_summary(spark, sf0001)
-    assert rows_of(restarted.current(SUMMARY)) == rows_of(full)
-    # Running again changes nothing.
-    version = restarted.latest_version()
-    incremental.refresh_daily(restarted, accounts, feeds.customer_records())
-    assert restarted.latest_version() == version
+def _account_rows(spark, *rows):
+    schema = "customerID string, accountID string, balance int, loaded_at timestamp"
+    return spark.createDataFrame([(c, a, b, datetime(2026, 1, day, 12)) for c, a, b, day in rows], schema)
+
+
+def test_incremental_refresh_loses_no_late_customer_or_row(spark, workdir):
+    path = f"{workdir}/additions"
+    customers = lambda *ids: spark.createDataFrame([(i, "Ada", i) for i in ids], "customerID string, forename string, surname string")
+    totals = lambda *ids, day=None: {
+        r.customerID: (r.accounts, r.numberAccounts, r.totalBalance, r.averageBalance)
+        for r in incremental.summary_after(incremental.stored_additions(spark, path), customers(*ids), day).collect()
+    }
+    first = [("C1", "A1", 10, 1), ("C2", "A2", 5, 1), (None, "A9", 1, 1)]
+    assert len(incremental.store_changed_days(_account_rows(spark, *first), path)) == 1
+    assert totals("C1") == {"C1": (["A1"], 1, 10, 10.0)}
+    # C2's name arrives a day after its first account.
+    second = [*first, ("C2", "A3", 7, 2)]
+    (day_two,) = incremental.store_changed_days(_account_rows(spark, *second), path)
+    assert totals("C1", "C2")["C2"] == (["A2", "A3"], 2, 12, 6.0)
+    assert totals("C1", "C2", day=day_two - 1)["C2"] == (["A2"], 1, 5, 5.0)
+    # A row added to the first day is picked up, and a rerun changes nothing.
+    third = [*second, ("C1", "A0", None, 1)]
+    assert incremental.store_changed_days(_account_rows(spark, *third), path) == [day_two - 1]
+    assert incremental.store_changed_days(_account_rows(spark, *third), path) == []
+    assert totals("C1", "C2") == {"C1": (["A0", "A1"], 2, 10, 5.0), "C2": (["A2", "A3"], 2, 12, 6.0)}
 
 
 def _union_find_groups(pairs):
