@@ -5,9 +5,10 @@ form bands that bring likely pairs together; the low bits of the minima,
 packed into longs, estimate a pair's similarity by bit counts, corrected for
 bits that agree by chance. What passes is confirmed on the full sets.
 
-Within a band every document meets the band's smallest one. Only documents
-that this leaves in another group than their band's smallest meet the rest of
-the band, so that large groups of copies cost no pair of each with each.
+Within a band every document meets the band's hub: the one that shares the most
+bands with others, such as the text that a group's copies were edited from.
+Only documents that this leaves in another group than their band's hub meet the
+rest of the band, so that large groups of copies cost no pair of each with each.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from .common import let, lower_ascii, ngram_hashes, read_table, small_side, stor
 PERCENT = 80  # least similarity of linked documents
 BANDS, ROWS = 24, 4  # a pair at the least similarity shares no band once in 300,000 times
 LOW_BITS = 2  # kept of each minimum
-HASHES = BANDS * ROWS
+HASHES = 128  # minima of a set; the bands use the first of them
 PER_LONG = 64 // LOW_BITS
-LEAST_ESTIMATE = 0.5  # over six standard errors below the least similarity
-BLOCK = 4096  # shingles hashed at a time
+LEAST_ESTIMATE = 0.59  # five standard errors below the least similarity
+BLOCK = 512  # shingles hashed at a time
 
 
 def shingle_hashes(text: Column, shingle: int) -> Column:
@@ -54,7 +55,7 @@ def signature(shingles: np.ndarray, times: np.ndarray, plus: np.ndarray) -> tupl
     minima = np.min(lows, axis=0)
     spread = (minima ^ (minima >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
     weights = np.array([3, 5, 7, 11][:ROWS], np.uint64)
-    bands = (spread.reshape(BANDS, ROWS) * weights).sum(1) * np.uint64(2 * BANDS + 1) + np.arange(BANDS, dtype=np.uint64)
+    bands = (spread[: BANDS * ROWS].reshape(BANDS, ROWS) * weights).sum(1) * np.uint64(2 * BANDS + 1) + np.arange(BANDS, dtype=np.uint64)
     low = (spread >> np.uint64(64 - LOW_BITS)).reshape(-1, PER_LONG)
     bits = (low << (np.arange(PER_LONG, dtype=np.uint64) * np.uint64(LOW_BITS))).sum(1, dtype=np.uint64)
     key = ((x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)).sum(dtype=np.uint64)
@@ -82,22 +83,32 @@ def estimate(a: str, b: str) -> Column:
     return (same - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(pairs.where(estimate("a_bits", "b_bits") >= LEAST_ESTIMATE).select("a", "b").distinct(), "likely-pairs")
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-documents")
-    # An ID that comes with several texts stands for one of them here as in its signature.
-    sets = stored(
-        docs.join(small_side(needed), "doc_id").select("doc_id", shingle_hashes(F.col("text"), shingle).alias("set")), "shingle-sets"
-    )
+def _likely(percent: int) -> Column:
+    """Whether set sizes and packed bits allow a and b to be similar enough."""
+    sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    return sizes & (estimate("a_bits", "b_bits") >= LEAST_ESTIMATE)
+
+
+def _similar(percent: int) -> Column:
+    """Whether the full shingle sets of a and b are similar enough."""
+    # Solved for the common shingles, so that they are counted once.
     common = F.size(F.array_intersect("a_set", "b_set"))
-    return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("a_set")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("b_set")), "b")
-        .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common))
-        .select("a", "b")
-        .distinct()
-    )
+    return (100 + percent) * common >= percent * (F.size("a_set") + F.size("b_set"))
+
+
+def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """Full sets of the documents in ``ids``.
+
+    An ID that comes with several texts stands for one of them here as in its signature.
+    """
+    needed = small_side(stored(ids.distinct(), "paired-documents"))
+    return stored(docs.join(needed, "doc_id").select("doc_id", shingle_hashes(F.col("text"), shingle).alias("set")), "shingle-sets")
+
+
+def _side(rows: DataFrame, side: str, *keep: str) -> DataFrame:
+    """``rows`` as one side of a pair: its columns get the side's prefix, the ID its name."""
+    names = [F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in ("doc_id", *keep)]
+    return rows.select(F.col("doc_id").alias(side), *keep, *names)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = PERCENT) -> DataFrame:
@@ -117,35 +128,41 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = PERC
     )
     filled = prints.where("n > 0 AND doc_id IS NOT NULL")
     groups = stored(filled.groupBy("key", "n").agg(F.min(F.struct("doc_id", "bands", "bits")).alias("of")), "equal-sets")
-    members = stored(groups.select("of.doc_id", "of.bits", F.explode("of.bands").alias("band")), "bands")
+    members = stored(groups.select("of.doc_id", "n", "of.bits", F.explode("of.bands").alias("band")), "bands")
 
-    hubs = members.groupBy("band").agg(F.min(F.struct("doc_id", "bits")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    hubs = stored(hubs.select("band", F.col("hub.doc_id").alias("b"), F.col("hub.bits").alias("b_bits")), "band-hubs")
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band-sizes")
+    members = stored(members.join(sizes, "band"), "shared-bands")
+    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    hubs = members.join(company, "doc_id").groupBy("band").agg(F.max(F.struct("company", "doc_id", "n", "bits")).alias("hub"))
+    hubs = stored(hubs.select("band", F.col("hub.doc_id").alias("b"), F.col("hub.n").alias("b_n"), F.col("hub.bits").alias("b_bits")), "band-hubs")
     shared = members.join(hubs, "band")
     texts = docs.select("doc_id", "text")
-    to_hub = shared.where("doc_id != b").select(F.col("doc_id").alias("a"), F.col("bits").alias("a_bits"), "b", "b_bits")
-    links = stored(_confirmed(to_hub, texts, shingle, percent), "hub-links")
+    to_hub = _side(shared.where("doc_id != b").select("doc_id", "n", "bits", "b", "b_n", "b_bits"), "a", "b", "b_n", "b_bits")
+    pairs = stored(to_hub.where(_likely(percent)).select("a", "b").distinct(), "likely-pairs")
+    sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle)
+    confirmed = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_similar(percent))
+    links = stored(confirmed.select("a", "b").distinct(), "hub-links")
     roots = stored(component_roots(links), "hub-groups")
 
-    # Whoever is not in the group of its band's hub meets the others of the band.
+    # Whoever is not in its hub's group meets the others of that hub. The join
+    # itself compares the full sets, so that only links come out of it.
     named = lambda column, root: roots.select(F.col("node").alias(column), F.col("root").alias(root))
     placed = stored(
-        shared.join(named("doc_id", "root"), "doc_id", "left")
-        .join(named("b", "hub_root"), "b", "left")
-        .select("band", "doc_id", "bits", F.coalesce("root", "doc_id").alias("root"), F.coalesce("hub_root", "b").alias("hub_root"), "b"),
-        "band-members",
-    )
-    apart = placed.where("root != hub_root").select(
-        "band", F.col("doc_id").alias("a"), F.col("bits").alias("a_bits"), F.col("root").alias("a_root")
-    )
-    others = placed.where("doc_id != b").select(
-        "band", F.col("doc_id").alias("b"), F.col("bits").alias("b_bits"), F.col("root").alias("b_root"), "hub_root"
-    )
-    crossing = apart.join(others, "band").where("a_root != b_root AND (a > b OR b_root = hub_root)")
-    ordered = crossing.select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "a_bits", "b_bits"
+        shared.where("doc_id != b")
+        .select("doc_id", "n", "bits", F.col("b").alias("hub"))
+        .dropDuplicates(["doc_id", "hub"])
+        .join(named("doc_id", "root"), "doc_id", "left")
+        .join(named("hub", "hub_root"), "hub", "left")
+        .withColumns({"root": F.coalesce("root", "doc_id"), "hub_root": F.coalesce("hub_root", "hub")}),
+        "hub-members",
     )
-    more = _confirmed(ordered, texts, shingle, percent)
+    open_hubs = stored(placed.where("root != hub_root").select("hub").distinct(), "open-hubs")
+    placed = placed.join(small_side(open_hubs), "hub")
+    placed = stored(placed.join(_shingle_sets(texts, placed.select("doc_id"), shingle), "doc_id"), "hub-member-sets")
+    apart = _side(placed.where("root != hub_root").drop("hub_root"), "a", "hub")
+    others = _side(placed, "b", "hub", "hub_root")
+    once = F.expr("a_root != b_root AND (a > b OR b_root = hub_root)")
+    more = apart.join(others, "hub").where(once & _likely(percent) & _similar(percent)).select("a", "b").distinct()
     roots = stored(component_roots(links.unionByName(more)), "near-duplicate-groups")
 
     classes = groups.select("key", "n", F.col("of.doc_id").alias("node")).join(roots, "node", "left").select(
