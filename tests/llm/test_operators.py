@@ -170,6 +170,9 @@ def test_near_duplicates_match_brute_force(documents):
         for j in rng.integers(0, 120, i % 12):
             words[j] = f"edit{i}"
         texts.append(" ".join(words))
+    # Two texts that are like each other, but not enough like the one all were edited from.
+    apart = [f"apart{j}" if j % 8 == 0 else word for j, word in enumerate(base)]
+    texts += [" ".join(apart), " ".join([*apart[:-1], "end"])]
     texts += [texts[0].upper(), None, "", "one", "One", passage(900, 40)]
     got = by_id(near_duplicates.near_duplicate_groups(documents(*enumerate(texts)), shingle=2), "component_id", "kept", "n_shingles")
     sets = [{tuple(w[i : i + 2]) for i in range(max(1, len(w) - 1))} if (w := (t or "").lower().split()) else set() for t in texts]
