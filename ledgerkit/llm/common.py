@@ -42,6 +42,17 @@ def small_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def sampled_texts(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` of up to ``most`` distinct texts, the same ones in every run.
+
+    Only hashes are sorted, so no task sees more texts than its share of the
+    sample. A text with several labels comes once with each.
+    """
+    keyed = rows.select(F.xxhash64("text").alias("turn"), "text", label)
+    chosen = keyed.select("turn").distinct().orderBy("turn").limit(most)
+    return keyed.join(F.broadcast(chosen), "turn", "left_semi").dropDuplicates(["turn", label]).select("text", label)
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case, every other character as it is.
 

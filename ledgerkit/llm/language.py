@@ -16,13 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import packed, read_table, stored, unpacked
+from .common import packed, read_table, sampled_texts, unpacked
 from .toxicity import held_out
 
 WINDOW = 192  # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 8  # of each width
-LEARN_ROWS = 2_000  # documents that the network learns from, at most
+LEARN_ROWS = 2_000  # distinct texts that the network learns from, at most
 LEARN_WINDOWS = 4  # of each of them
 EPOCHS = 12
 BLOCK = 2_048  # windows in memory at a time
@@ -90,18 +90,27 @@ def windows_of(text: str) -> np.ndarray:
     return np.pad(data, (0, -len(data) % WINDOW)).reshape(-1, WINDOW)
 
 
+@F.pandas_udf("binary")
+def learning_windows(texts: pd.Series) -> pd.Series:
+    """Up to ``LEARN_WINDOWS`` windows spread over each whole text, one after another."""
+
+    def spread(text: str) -> bytes:
+        cut = windows_of(text)
+        places = np.linspace(0, len(cut) - 1, min(len(cut), LEARN_WINDOWS)).astype(int)
+        return cut[places].tobytes()
+
+    return texts.map(spread)
+
+
 def train(rows: pd.DataFrame) -> ByteNetwork:
-    """A network fitted on columns text and lang, with windows spread over each text."""
+    """A network fitted on columns windows (as bytes, end to end) and lang."""
+    rows = rows.sort_values(["windows", "lang"])  # the order that rows arrive in has no influence
     labels = sorted(rows["lang"].unique())
-    x, y = [], []
-    for text, lang in zip(rows["text"], rows["lang"]):
-        cut = windows_of(text)
-        chosen = cut[np.linspace(0, len(cut) - 1, min(len(cut), LEARN_WINDOWS)).astype(int)] if len(cut) else cut
-        x.append(chosen)
-        y += [labels.index(lang)] * len(chosen)
+    x = [np.frombuffer(w, np.uint8).reshape(-1, WINDOW) for w in rows["windows"]]
+    y = np.repeat([labels.index(lang) for lang in rows["lang"]], [len(w) for w in x])
     network = ByteNetwork(labels)
-    if y:
-        network.fit(np.concatenate(x), np.array(y))
+    if len(y):
+        network.fit(np.concatenate(x), y)
     return network
 
 
@@ -140,17 +149,16 @@ def _predict(texts: pd.Series, network: ByteNetwork) -> pd.DataFrame:
 def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the mean probability of that language.
 
-    ``labelled`` has ``text`` and ``lang``; up to ``LEARN_ROWS`` of its rows are
+    ``labelled`` has ``text`` and ``lang``; up to ``LEARN_ROWS`` of its texts are
     learned from. Null texts and texts without a letter are ``und`` with score
     0, as is everything if nothing is labelled. Existing columns of the new
     names are replaced.
     """
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-    keyed = usable.select(F.xxhash64("text").alias("turn"), "lang", F.left("text", F.lit(WINDOW * 64)).alias("text"))
-    rows = keyed.orderBy("turn", "lang").limit(LEARN_ROWS).toPandas()
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    sample = sampled_texts(usable, "lang", LEARN_ROWS)
+    rows = sample.select(learning_windows("text").alias("windows"), "lang").toPandas()
     if rows.empty:
-        nothing = docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-        return nothing
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     network = train(rows)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

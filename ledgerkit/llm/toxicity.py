@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import packed, read_table, small_side, stored, unpacked
+from .common import packed, read_table, sampled_texts, small_side, stored, unpacked
 
 LETTERS = r"[^\W\d_]+"  # a word, for Python's re
 JVM_LETTERS = r"\p{L}+"
@@ -25,7 +25,7 @@ MOST_TERMS = 300
 LEAST_TOXIC_DOCUMENTS = 5
 LEAST_RATIO = 20.0  # of a term's rate in toxic documents to that in clean ones
 LEAST_FUZZY_LENGTH = 5  # shorter terms must be spelled exactly
-LEARN_ROWS = 20_000  # labelled documents that the regression learns from, at most
+LEARN_ROWS = 20_000  # distinct labelled texts that the regression learns from, at most
 CONTEXT = 60  # characters on either side of a hit in which quote marks count
 KNOWN_WORDS = 500_000  # words whose term a task remembers, about
 QUOTES = "\"“”„«»"
@@ -170,8 +170,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     labelled = stored(labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity-labels")
     weights = learn_lexicon(labelled)
-    sample = labelled.orderBy(F.xxhash64("text"), "toxic").limit(LEARN_ROWS)
-    learned = _features(sample, weights, "toxic").toPandas()  # at most LEARN_ROWS rows of five numbers
+    sample = sampled_texts(labelled, "toxic", LEARN_ROWS)
+    learned = _features(sample, weights, "toxic").toPandas()  # five numbers for each text learned from
     y = learned["toxic"].to_numpy(dtype=float)
     if len(set(y)) == 2:
         model = fit_logistic(np.array(learned["features"].tolist()), y)
