@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import DOCUMENT, SUMMARY
 from .addresses import parse_addresses
+from ..sources.workspace import shared_folder
 from .measures import account_list, account_measures
 
 NAME_COLUMNS = ("customerID", "forename", "surname")
@@ -47,6 +48,18 @@ def summarize(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return customer_names(customers).join(measures, "customerID", "inner").select(*SUMMARY.fieldNames())
 
 
+def summarize_only(ids: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The summary of the customers in ``ids``.
+
+    Account lists are built for these customers alone. Their IDs are
+    checkpointed first, so that Spark joins a plain table of known size and can
+    split a customer with very many rows.
+    """
+    shared_folder(ids.sparkSession)
+    chosen = ids.select("customerID").checkpoint()
+    return summarize(*[rows.join(chosen, "customerID", "left_semi") for rows in (accounts, customers)])
+
+
 def accounts_with_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each account row paired with every customer row of its owner.
 

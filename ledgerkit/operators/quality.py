@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.address import part_count
 from ..functions.text import blank_as_null
 from ..sources.feeds import utc_day_number
-from .customers import customer_names
+from .customers import customer_names, summarize_only
 
 DAY_MICROS = 86_400_000_000
 
@@ -48,9 +48,10 @@ def accounts_without_customer(raw_accounts: DataFrame, customers: DataFrame) ->
     return keyed.join(known, "_owner", "left_anti").select("customerID", "accountID", "balance", "loaded_at")
 
 
-def summary_rows_without_address(summary: DataFrame, addresses: DataFrame) -> DataFrame:
+def summary_without_address(accounts: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Summary rows of customers that have no address row at all."""
-    return summary.join(_ids(addresses), "customerID", "left_anti")
+    lacking = _ids(customers).join(_ids(addresses), "customerID", "left_anti")
+    return summarize_only(lacking, accounts, customers)
 
 
 def conflicting_names(customers: DataFrame) -> DataFrame:

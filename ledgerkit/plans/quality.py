@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import customers as cust_ops
 from ..operators import quality as q
 from ..sources.feeds import FeedFolder
 from .reference_sql import with_feeds
@@ -39,8 +38,7 @@ WHERE nullif(a.customerID, '') IS NULL
 
 def customers_without_address(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedFolder(spark, folder)
-    summary = cust_ops.summarize(feeds.account_records(), feeds.customer_records())
-    return q.summary_rows_without_address(summary, feeds.address_records())
+    return q.summary_without_address(feeds.account_records(), feeds.customer_records(), feeds.address_records())
 
 
 CUSTOMERS_WITHOUT_ADDRESS_SQL = with_feeds(

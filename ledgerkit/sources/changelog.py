@@ -23,7 +23,7 @@ SEQ = "_seq"
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, *key: str):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -56,7 +56,7 @@ class ChangeLog:
         holds one row group per change of that key (spilled to disk when
         large); a long-running log should be compacted now and then by
         writing ``latest()`` as a new base."""
-        newest = F.max(SEQ).over(Window.partitionBy(self.key))
+        newest = F.max(SEQ).over(Window.partitionBy(*self.key))
         return (
             self._log()
             .withColumn("_newest", newest)
@@ -64,6 +64,3 @@ class ChangeLog:
             .select(*self.schema.fieldNames())
             .distinct()
         )
-
-    def last_seq(self) -> int | None:
-        return self._log().agg(F.max(SEQ)).first()[0]

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over landed feed files.
 
 Feeds land as Parquet files in a folder, in arrival order; a stream reads
-them with ``maxFilesPerTrigger`` so each micro-batch is a slice of the feed.
+what has landed since its last micro-batch.
 Every query keeps its source offsets and operator state in a checkpoint
 folder, so a stopped query restarts where it left off.
 
@@ -69,18 +69,25 @@ MEASURES = T.StructType(
 DAILY_TOTALS = T.StructType(
     [T.StructField("day", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("total_balance", T.LongType())]
 )
+# The part of a day's totals that arrived on one day.
+DAILY_PARTS = T.StructType([T.StructField("seen", T.DateType()), *DAILY_TOTALS.fields])
 
 
-def read_landed(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A stream over Parquet files landing under ``path``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def read_landed(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over Parquet files landing under ``path``.
+
+    A micro-batch takes every file that has landed. Give a number of files only
+    if each single file holds later arrivals than the one before.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(path)
 
 
-def account_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def account_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return typed_accounts(read_landed(spark, path, RAW_ACCOUNTS, files_per_trigger))
 
 
-def address_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def address_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return typed_addresses(read_landed(spark, path, RAW_ADDRESSES, files_per_trigger))
 
 
@@ -97,7 +104,7 @@ def summary_log(spark: SparkSession, path: str) -> ChangeLog:
 
 
 def daily_totals_log(spark: SparkSession, path: str) -> ChangeLog:
-    return ChangeLog(spark, path, DAILY_TOTALS, "day")
+    return ChangeLog(spark, path, DAILY_PARTS, "seen", "day")
 
 
 def start_account_measures(
@@ -187,55 +194,74 @@ def counted_rows(accounts: DataFrame, grace_hours: int = 48) -> DataFrame:
     )
 
 
-def _day_of_window(window_start: F.Column) -> F.Column:
-    return F.date_from_unix_date(utc_day_number(window_start))
+def _with_seen(accounts: DataFrame) -> DataFrame:
+    """Adds ``seen``, the earlier of as_of and loaded_at: a balance dated in the
+    future must not close the days before it."""
+    return accounts.withColumn("seen", F.least("as_of", "loaded_at"))
+
+
+def _day(moment: F.Column) -> F.Column:
+    return F.date_from_unix_date(utc_day_number(moment))
+
+
+def _day_totals() -> list[F.Column]:
+    return [F.count(F.lit(1)).alias("rows"), F.sum("balance").cast("bigint").alias("total_balance")]
 
 
 def start_daily_totals(
     accounts: DataFrame, table: ChangeLog, checkpoint: str, grace_hours: int = 48, available_now: bool = True
 ) -> StreamingQuery:
-    """Row count and balance total per UTC balance day, each day emitted once
-    it is closed: the watermark trails the latest as_of by the grace period,
-    so a day closes two days after it ends. Late rows are dropped by the
-    per-row rule in ``counted_rows``, so results do not depend on how rows
-    are split into micro-batches."""
+    """Row count and balance total per UTC balance day, in parts.
+
+    A part holds the rows of one balance day that were seen on one day, and is
+    emitted once that day is closed: the watermark trails the latest row seen
+    by the grace period. Late rows are dropped by the per-row rule in
+    ``counted_rows``, so results do not depend on how rows are split into
+    micro-batches."""
     totals = (
-        counted_rows(accounts, grace_hours)
-        .withWatermark("as_of", f"{grace_hours} hours")
-        .groupBy(F.window("as_of", "1 day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("balance").cast("bigint").alias("total_balance"))
-        .select(_day_of_window(F.col("window.start")).alias("day"), "rows", "total_balance")
+        _with_seen(counted_rows(accounts, grace_hours))
+        .withWatermark("seen", f"{grace_hours} hours")
+        .groupBy(F.window("seen", "1 day"), _day(F.col("as_of")).alias("day"))
+        .agg(*_day_totals())
+        .select(_day(F.col("window.start")).alias("seen"), "day", "rows", "total_balance")
     )
 
     writer = totals.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(table.writer())
     return _run(writer, available_now)
 
 
+def daily_totals(table: ChangeLog) -> DataFrame:
+    """The stored parts added up per balance day."""
+    return table.latest().groupBy("day").agg(
+        F.sum("rows").alias("rows"), F.sum("total_balance").cast("bigint").alias("total_balance")
+    )
+
+
 # Sequence number of the end-of-feed flush: after any micro-batch ID.
 END_OF_FEED = 2**62
 
 
 def close_open_days(spark: SparkSession, landed: str, table: ChangeLog, grace_hours: int = 48) -> DataFrame:
-    """At the end of a feed, emit the days the watermark never closed.
+    """At the end of a feed, emit the parts the watermark never closed.
 
-    No row of an unclosed day was dropped, so recomputing those days in batch
+    No row of an unclosed part was dropped, so recomputing those parts in batch
     from the landed files gives exactly what the stream held in state. Only
-    days after the last emitted one are read (a range filter on as_of that
-    reaches the Parquet scan). Running it again appends the same rows.
+    rows seen after the last emitted day are read (range filters that reach
+    the Parquet scan). Running it again appends the same rows.
     """
     emitted = table.latest()
-    last = emitted.agg(F.max("day")).first()[0]
+    last = emitted.agg(F.max("seen")).first()[0]
     rows = counted_rows(typed_accounts(spark.read.schema(RAW_ACCOUNTS).parquet(landed)), grace_hours)
     if last is not None:
-        next_day = (last - datetime.date(1970, 1, 1)).days + 1
-        rows = rows.where(F.col("as_of") >= F.timestamp_seconds(F.lit(next_day * 86_400)))
-    open_days = (
-        rows.groupBy(F.date_from_unix_date(utc_day_number(F.col("as_of"))).alias("day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("balance").cast("bigint").alias("total_balance"))
-        .join(emitted.select("day"), "day", "left_anti")
+        next_day = F.timestamp_seconds(F.lit(((last - datetime.date(1970, 1, 1)).days + 1) * 86_400))
+        rows = rows.where((F.col("as_of") >= next_day) & (F.col("loaded_at") >= next_day))
+    open_parts = (
+        _with_seen(rows)
+        .groupBy(_day(F.col("seen")).alias("seen"), _day(F.col("as_of")).alias("day"))
+        .agg(*_day_totals())
     )
-    table.append(open_days, END_OF_FEED)
-    return table.latest()
+    table.append(open_parts, END_OF_FEED)
+    return daily_totals(table)
 
 
 # What the streams' final tables equal, over the whole feeds (DuckDB).

@@ -25,6 +25,7 @@ def test_daily_totals_drop_late_rows_and_close_open_days(spark, workdir):
             ("C1", "A1", "10", d(2026, 3, 1, 9), d(2026, 3, 1, 10)),
             ("C1", "A2", "oops", d(2026, 3, 1, 11), d(2026, 3, 1, 12)),  # counted, no balance
             ("C2", "A3", "5", None, d(2026, 3, 1, 12)),  # no as_of: never counted
+            ("C5", "A8", "3", d(2026, 3, 20, 9), d(2026, 3, 1, 13)),  # dated ahead: must not close the days before
         ],
         [
             ("C2", "A4", "7", d(2026, 3, 2, 8), d(2026, 3, 3, 23)),  # day 2, in time
@@ -38,12 +39,12 @@ def test_daily_totals_drop_late_rows_and_close_open_days(spark, workdir):
     root = os.path.join(workdir, "landing")
     _land(spark, root, batches)
     table = streams.daily_totals_log(spark, os.path.join(workdir, "daily"))
-    streams.start_daily_totals(streams.account_stream(spark, f"{root}/*"), table, os.path.join(workdir, "ckpt")).awaitTermination()
-    closed = rows_of(table.latest())
-    assert closed == rows_of(spark.createDataFrame([(dt.date(2026, 3, 1), 2, 10), (dt.date(2026, 3, 2), 1, 7)], streams.DAILY_TOTALS))
+    streams.start_daily_totals(streams.account_stream(spark, f"{root}/*", 1), table, os.path.join(workdir, "ckpt")).awaitTermination()
+    closed = rows_of(streams.daily_totals(table))
+    assert closed == rows_of(spark.createDataFrame([(dt.date(2026, 3, 1), 2, 10), (dt.date(2026, 3, 2), 1, 7), (dt.date(2026, 3, 20), 1, 3)], streams.DAILY_TOTALS))
     final = streams.close_open_days(spark, f"{root}/*", table)
     assert rows_of(final) == rows_of(
         spark.createDataFrame(
-            [(dt.date(2026, 3, 1), 2, 10), (dt.date(2026, 3, 2), 1, 7), (dt.date(2026, 3, 9), 2, 3)], streams.DAILY_TOTALS
+            [(dt.date(2026, 3, 1), 2, 10), (dt.date(2026, 3, 2), 1, 7), (dt.date(2026, 3, 9), 2, 3), (dt.date(2026, 3, 20), 1, 3)], streams.DAILY_TOTALS
         )
     )
