@@ -1,10 +1,5 @@
-"""Delivered CSV files kept as text lines (the ``feed_lines`` table): typed
-scans that trace every row to its file and line, and a per-file load report.
-
-Lines are parsed by Spark's CSV parser (``from_csv``) with the same options
-as the file reader, so a line gives the same fields here as it does when the
-file is read from storage. Parsing is a narrow projection; only the profile
-aggregates, keyed by file name.
+"""A load report per delivered CSV file, from the files' stored text lines
+(the ``feed_lines`` table). It is one aggregate keyed by file name.
 """
 
 from __future__ import annotations
@@ -12,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.csv import FEED_HEADERS, FEED_SCHEMAS, feed_lines_of, feed_of, parse_lines
+from ..sources.csv import FEED_HEADERS, feed_of
 from ..sources.feeds import FeedFolder
 
 # A double-quoted field; inside it a backslash escapes the next character.
@@ -22,25 +17,6 @@ from ..sources.feeds import FeedFolder
 QUOTED_FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def scan_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of one feed's delivered files, with file_name and line_no."""
-    return parse_lines(feed_lines_of(lines, feed), FEED_SCHEMAS[feed])
-
-
-def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Account files: customerID, accountID, balance (int, NULL if unparsable)."""
-    return scan_feed_lines(FeedFolder(spark, folder).feed_lines(), "accounts")
-
-
-def csv_scan_quoted(spark: SparkSession, folder: str) -> DataFrame:
-    """Address files: a quoted address keeps its commas as one value."""
-    return scan_feed_lines(FeedFolder(spark, folder).feed_lines(), "addresses")
-
-
-def customer_file_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_feed_lines(FeedFolder(spark, folder).feed_lines(), "customers")
-
-
 def field_count(line: F.Column) -> F.Column:
     """Number of comma-separated fields; commas inside quotes do not count."""
     unquoted = F.regexp_replace(line, QUOTED_FIELD, "")

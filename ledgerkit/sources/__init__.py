@@ -7,7 +7,7 @@ from .csv import (
     read_csv_text,
     read_customers_csv,
     read_feed_csv,
-    parse_lines,
+    read_numbered_csv,
     write_csv,
 )
 from .feeds import FeedFolder, typed_accounts, typed_addresses, typed_customers
@@ -18,12 +18,12 @@ __all__ = [
     "FeedFolder",
     "IncompleteOutput",
     "is_committed",
-    "parse_lines",
     "read_accounts_csv",
     "read_addresses_csv",
     "read_csv_text",
     "read_customers_csv",
     "read_feed_csv",
+    "read_numbered_csv",
     "read_parquet",
     "typed_accounts",
     "typed_addresses",

@@ -17,7 +17,7 @@ from ledgerkit.functions.text import parse_int_text
 from ledgerkit.operators import customers as cust_ops
 from ledgerkit.operators import quality, reports
 from ledgerkit.schemas import ACCOUNT, SUMMARY, SchemaMismatch, conform, same_shape
-from ledgerkit.sources.csv import parse_lines, read_feed_csv
+from ledgerkit.sources.csv import read_feed_csv, read_numbered_csv
 from ledgerkit.sources.feeds import typed_accounts, typed_addresses, typed_customers
 from ledgerkit.sources.parquet import IncompleteOutput, read_parquet, write_parquet
 
@@ -203,7 +203,7 @@ def test_overwrite_single_file_and_commit_marker(spark, workdir):
         read_parquet(spark, os.path.join(workdir, "missing"))
 
 
-def test_stored_lines_parse_like_files(spark, workdir):
+def test_numbered_lines_parse_like_files(spark, workdir):
     # Made-up delivered file: quotes, escaped quote, extra and missing
     # fields, blank line, unparsable balance, other-script digits.
     lines = [
@@ -220,10 +220,12 @@ def test_stored_lines_parse_like_files(spark, workdir):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
     from_file = read_feed_csv(spark, path, ACCOUNT)
-    stored = spark.createDataFrame(
-        [("accounts_1.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string"
-    )
-    parsed = parse_lines(stored, ACCOUNT)
+    numbered = os.path.join(workdir, "numbered", "file_name=accounts_1.csv")
+    os.makedirs(numbered)
+    with open(os.path.join(numbered, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write("".join(f"{i + 1},{line}\n" for i, line in enumerate(lines) if line))
+    parsed = read_numbered_csv(spark, os.path.dirname(numbered), "accounts")
+    assert {r["file_name"] for r in parsed.collect()} == {"accounts_1.csv"}
     assert rows_of(parsed.drop("file_name", "line_no")) == rows_of(from_file)
     assert sorted(r["line_no"] for r in parsed.collect()) == [2, 3, 4, 6, 7, 8]
     assert rows_of(from_file) == rows_of(
