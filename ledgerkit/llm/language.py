@@ -90,7 +90,6 @@ def windows_of(text: str) -> np.ndarray:
     return np.pad(data, (0, -len(data) % WINDOW)).reshape(-1, WINDOW)
 
 
-@F.pandas_udf("binary")
 def learning_windows(texts: pd.Series) -> pd.Series:
     """Up to ``LEARN_WINDOWS`` windows spread over each whole text, one after another."""
 
@@ -156,7 +155,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sample = sampled_texts(usable, "lang", LEARN_ROWS)
-    rows = sample.select(learning_windows("text").alias("windows"), "lang").toPandas()
+    rows = sample.select(F.pandas_udf(learning_windows, "binary")("text").alias("windows"), "lang").toPandas()
     if rows.empty:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     network = train(rows)
