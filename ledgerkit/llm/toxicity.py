@@ -21,7 +21,6 @@ from .common import packed, read_table, sampled_texts, small_side, stored, unpac
 
 LETTERS = r"[^\W\d_]+"  # a word, for Python's re
 JVM_LETTERS = r"\p{L}+"
-MOST_TERMS = 300
 LEAST_TOXIC_DOCUMENTS = 5
 LEAST_RATIO = 20.0  # of a term's rate in toxic documents to that in clean ones
 LEAST_FUZZY_LENGTH = 5  # shorter terms must be spelled exactly
@@ -123,24 +122,18 @@ def _features(rows: DataFrame, weights: dict[str, float], keep: str) -> DataFram
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Weights (log of the rate ratio) of the terms that mark toxic documents.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1). Counts cover all its rows.
+    ``labelled`` has ``text`` and ``toxic`` (0 or 1). Every distinct text counts
+    once with each label, so that copies of one text do not make its words terms.
     """
-    totals = labelled.groupBy("toxic").count().collect()  # two rows
-    size = {r["toxic"]: r["count"] for r in totals}
-    spread = labelled.select(
-        "toxic", F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(JVM_LETTERS), F.lit(0)))).alias("term")
-    ).where("term IS NOT NULL")
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(JVM_LETTERS), F.lit(0)))
+    texts = labelled.select(F.xxhash64("text").alias("text_key"), "toxic", found.alias("terms")).dropDuplicates(["text_key", "toxic"])
+    size = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}  # two rows
+    spread = texts.select("toxic", F.explode("terms").alias("term"))
     counts = spread.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     ratio = ((F.col("toxic") + 0.5) / (size.get(1, 0) + 1)) / ((F.col("clean") + 0.5) / (size.get(0, 0) + 1))
-    top = (
-        counts.where(F.col("toxic") >= LEAST_TOXIC_DOCUMENTS)
-        .withColumn("ratio", ratio)
-        .where(F.col("ratio") >= LEAST_RATIO)
-        .orderBy(F.desc("ratio"), "term")
-        .limit(MOST_TERMS)
-        .collect()
-    )
-    return {r["term"]: float(np.log(r["ratio"])) for r in top}
+    terms = counts.where(F.col("toxic") >= LEAST_TOXIC_DOCUMENTS).select("term", ratio.alias("ratio")).where(F.col("ratio") >= LEAST_RATIO)
+    # A misspelled word counts as the first term that fits, so the strongest come first.
+    return {r["term"]: float(np.log(r["ratio"])) for r in sorted(terms.collect(), key=lambda r: (-r["ratio"], r["term"]))}
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:

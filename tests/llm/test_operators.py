@@ -161,6 +161,19 @@ def test_toxicity_learns_from_labels(documents):
     assert got[5] > 0.5 and got[2] > 0.5 and max(got[1], got[3], got[4]) < 0.5
 
 
+def test_copies_of_a_toxic_text_do_not_crowd_out_terms(documents):
+    # "grumble" stands in for abuse; "rare..." are the words of one text that was copied often.
+    letters = [a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    copied = " ".join(f"rare{x}" for x in letters)
+    rows = [(i, f"text{letters[i]} plain" + (" grumble" if i % 2 else "")) for i in range(60)] + [(2 * i + 101, copied) for i in range(40)]
+    labelled = documents(*rows).select("text", (F.col("doc_id") % 2).alias("toxic"))
+    assert set(toxicity.learn_lexicon(labelled)) == {"grumble"}
+    # In different texts the same words are terms, all of them.
+    varied = [(2 * i + 101, f"{copied} {letters[i]}") for i in range(40)]
+    labelled = documents(*rows[:60], *varied).select("text", (F.col("doc_id") % 2).alias("toxic"))
+    assert set(toxicity.learn_lexicon(labelled)) == {"grumble", *copied.split()}
+
+
 def test_near_duplicates_match_brute_force(documents):
     rng = np.random.default_rng(4)
     base = passage(0, 120).split()
