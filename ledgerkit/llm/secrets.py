@@ -1,8 +1,8 @@
 """Secret scan that weighs each candidate by who owns it across the corpus.
 
 Assignments, access keys and long hex strings are always reported. Any other
-key-like token is a secret only if the corpus shows one owner for it: a value
-that several owners hold is a widely copied example.
+key-like token is a secret unless many owners hold it in many repositories and
+in texts of their own: such a value is a widely copied example.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Twenty or more key characters with a digit and both cases among them.
 TOKEN = re.compile(r"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}", re.ASCII)
+EXAMPLE_HOLDERS = 10  # owners, and repositories, that an example has at least
 SPANS = "array<struct<start:int,order:int,kind:string,end:int,value:string>>"
 
 
@@ -50,8 +51,9 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     """``docs`` with ``secrets``: spans with kind, repositories and owners of the value.
 
     Null and empty texts have none. A null owner or repository counts as one
-    of its own. Tokens with several owners are examples and left out; an
-    existing column named secrets is replaced.
+    of its own. Tokens with ``EXAMPLE_HOLDERS`` owners and repositories are
+    examples and left out; for this, copies of one text count once. An existing
+    column named secrets is replaced.
     """
     found = stored(
         docs.select(packed(docs.drop("text")), F.md5("text").alias("text_key"), F.pandas_udf(_candidates, SPANS)("text").alias("spans")),
@@ -68,12 +70,16 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     held = spread.select("value", "repository", "owner").distinct()
     repositories = held.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
     owners = held.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
-    known = stored(repositories.join(owners, "value"), "secret-owners")
+    # A text that was copied stands for one holder, so that copying it makes no example of its keys.
+    origins = spread.groupBy("value", "text_key").agg(F.min(F.struct("owner", "repository")).alias("origin"))
+    holders = F.least(F.count_distinct("origin.owner"), F.count_distinct("origin.repository"))
+    examples = origins.groupBy("value").agg((holders >= EXAMPLE_HOLDERS).alias("example"))
+    known = stored(repositories.join(owners, "value").join(examples, "value"), "secret-owners")
     spans = (
         spread.select("text_key", "value", "span")
         .distinct()
         .join(small_side(known), "value")
-        .where("span.kind != 'token' OR owners = 1")
+        .where("span.kind != 'token' OR NOT example")
         .groupBy("text_key")
         .agg(F.array_sort(F.collect_list(F.struct("span.*", "repositories", "owners"))).alias("secrets"))
     )

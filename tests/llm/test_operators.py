@@ -133,15 +133,19 @@ def test_fingerprints_estimate_similarity(documents):
 
 def test_secrets_keep_owned_tokens_and_leave_out_shared_ones(documents):
     # Invented keys.
-    own, shared = "Zk3vQ9xLm2Rt7Yb1Nc5W", "Aa1Bb2Cc3Dd4Ee5Ff6Gg"
+    own, copied, shared = "Zk3vQ9xLm2Rt7Yb1Nc5W", "Hh1Ii2Jj3Kk4Ll5Mm6Nn", "Aa1Bb2Cc3Dd4Ee5Ff6Gg"
     docs = documents(
         (1, f"é password = hunter22 {own}", "a"), (2, f"see {shared}", "a"), (3, f"see {shared}", "b"),
+        *[(10 + i, f"see {shared} in text {i}", f"owner{i}") for i in range(10)],
+        *[(20 + i, f"see {copied}", f"owner{i}") for i in range(12)],  # one text, copied
+        (40, f"{own} again", "b"),
         (4, "AKIA" + "Z" * 16 + " token: abc " + "0f" * 12, "a"), (5, None, None),
     )
     got = by_id(secrets.scan_secrets(docs), "secrets")
     spans = {i: [(s.kind, s.start, s.end) for s in r[0]] for i, r in got.items()}
     assert spans == {
         1: [("assign", 2, 21), ("token", 22, 42)], 2: [], 3: [], 4: [("access", 0, 20), ("hex", 32, 56)], 5: [],
+        **{10 + i: [] for i in range(10)}, **{20 + i: [("token", 4, 24)] for i in range(12)}, 40: [("token", 0, 20)],
     }
 
 
