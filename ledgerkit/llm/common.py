@@ -53,6 +53,28 @@ def sampled_texts(rows: DataFrame, label: str, most: int) -> DataFrame:
     return keyed.join(F.broadcast(chosen), "turn", "left_semi").dropDuplicates(["turn", label]).select("text", label)
 
 
+def sampled_per_label(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """Like ``sampled_texts``, but every label has an equal share, and one text at least.
+
+    What rare labels leave of their shares goes to the others.
+    """
+    keyed = rows.select(F.xxhash64("text").alias("turn"), "text", label)
+    counts = keyed.select("turn", label).distinct().groupBy(label).count().orderBy("count", label).collect()
+    shares, left = [], most
+    for i, (value, count) in enumerate(counts):
+        share = min(count, max(1, left // (len(counts) - i)))
+        left -= share
+        # Hashes are spread evenly, so the share's lowest ones are below this; only these are sorted.
+        part = min(1.0, (share + 6 * share**0.5 + 10) / count)
+        shares.append((value, share, min(int(part * 2**64) - 2**63, 2**63 - 1)))
+    kind = rows.schema[label].dataType.simpleString()
+    limits = rows.sparkSession.createDataFrame(shares, f"`{label}` {kind}, share long, last long")
+    low = keyed.select("turn", label).join(F.broadcast(limits), label).where("turn <= last").distinct()
+    place = F.row_number().over(Window.partitionBy(label).orderBy("turn"))
+    chosen = low.withColumn("place", place).where("place <= share").select("turn", label)
+    return keyed.join(F.broadcast(chosen), ["turn", label], "left_semi").dropDuplicates(["turn", label]).select("text", label)
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case, every other character as it is.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import packed, read_table, sampled_texts, unpacked
+from .common import packed, read_table, sampled_per_label, unpacked
 from .toxicity import held_out
 
 WINDOW = 192  # bytes
@@ -149,12 +149,12 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the mean probability of that language.
 
     ``labelled`` has ``text`` and ``lang``; up to ``LEARN_ROWS`` of its texts are
-    learned from. Null texts and texts without a letter are ``und`` with score
+    learned from, some of every language. Null texts and texts without a letter are ``und`` with score
     0, as is everything if nothing is labelled. Existing columns of the new
     names are replaced.
     """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sample = sampled_texts(usable, "lang", LEARN_ROWS)
+    sample = sampled_per_label(usable, "lang", LEARN_ROWS)
     rows = sample.select(F.pandas_udf(learning_windows, "binary")("text").alias("windows"), "lang").toPandas()
     if rows.empty:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})

@@ -212,3 +212,13 @@ def test_language_on_held_out_texts(documents):
     right = sum(got[i][0] == ("aa", "bb")[i % 2] for i in range(80, 120))
     assert right >= 38 and {got[i][0] for i in (120, 121, 122)} == {"und"}
     assert not re.search(r"[^\W\d_]", "12 34 !")
+
+
+def test_every_labelled_language_is_learned(documents, monkeypatch):
+    learned, train = [], language.train
+    monkeypatch.setattr(language, "train", lambda rows: learned.append(rows["lang"].value_counts().to_dict()) or train(rows))
+    monkeypatch.setattr(language, "LEARN_ROWS", 40)
+    rare = F.when(F.col("doc_id") < 2, "cc").when(F.col("doc_id") < 300, "bb").otherwise("aa")
+    docs = documents(*[(i, passage(i, 5)) for i in range(1000)]).withColumn("lang", rare)
+    language.identify_language(docs, docs)
+    assert learned == [{"aa": 19, "bb": 19, "cc": 2}]
