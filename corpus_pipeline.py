@@ -23,10 +23,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest ID of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = small_side(stored(groups.where("NOT kept").select("doc_id").distinct(), "dropped-duplicates"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: that with the smallest ID, null IDs last.
+
+    Each row is judged by its own text, whatever other rows have its ID. Texts
+    without words are like no other; of them only repeated rows are dropped.
+    """
+    rows = stored(docs.select(packed(docs), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("number"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"))
+    ids = rows.select("number", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_key"))
+    members = stored(ids.join(groups, "number"), "duplicate-group-members")
+    alone = F.col("component").isNull()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first")
+    kept = members.groupBy("component", F.when(alone, F.col("doc_id")), F.when(alone, F.col("text_key"))).agg(first).select("first.number")
+    dropped = small_side(stored(members.select("number").join(kept, "number", "left_anti"), "dropped-duplicates"))
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

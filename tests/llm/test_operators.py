@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerkit.llm import (
     decontamination,
     fingerprints,
@@ -202,6 +203,19 @@ def test_near_duplicates_match_brute_force(documents):
     assert got == {i: (r, r == i, len(sets[i])) for i, r in enumerate(root)}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(documents, spark):
+    one, two, three, four = (passage(i, 60) for i in (0, 100, 200, 300))
+    docs = documents(
+        (1, one), (2, f"{one} end"), (2, two),  # an ID with two texts, one of them a near copy
+        (3, three), (3, three), (None, three), (None, f"{three} end"),
+        (None, four), (None, four), (4, ""), (4, ""), (5, ""), (6, None), (6, None),
+    )
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=repr)
+    assert got == sorted([(1, one), (2, two), (3, three), (None, four), (4, ""), (5, ""), (6, None)], key=repr)
+
+
 def test_language_on_held_out_texts(documents):
     rng = np.random.default_rng(2)
     speak = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(60))
