@@ -13,6 +13,7 @@ be counted in vain, which costs time but changes no result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -86,10 +87,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _encode(known: np.ndarray):
+def _packed(known: np.ndarray) -> bytes:
+    """The table as tasks get it: few buckets are frequent, so that it shrinks to little more than those."""
+    return zlib.compress(known.tobytes(), 1)
+
+
+def _unpacked(table: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table), np.uint8)
+
+
+def _encode(table: bytes):
     """Texts as arrays of word keys; 0 stands for a stop and for any run of words that are too rare."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(table)
         for batch in batches:
             for lang, texts in _by_language(batch):
                 codes, words, starts = split_words(texts)
@@ -133,15 +144,16 @@ def phrase_counts(tokens: np.ndarray, known: np.ndarray, scan: int, longest: int
         since = np.where(begun, known[bucket_of(hashes)], NEVER).astype(np.uint8)
 
 
-def _scan(known, scan: int, longest: int):
+def _scan(table: bytes, scan: int, longest: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(table)
         for batch in batches:
             lists = batch.column("tokens")
             rows = max(1, TOKENS_AT_ONCE * len(lists) // max(1, len(lists.flatten())))
             for start in range(0, len(lists), rows):
                 # Every list begins with 0, so that no phrase runs on into the next one.
                 tokens = lists.slice(start, rows).flatten().to_numpy().view(np.uint64)
-                for words, buckets, counts in phrase_counts(tokens, known.value, scan, longest):
+                for words, buckets, counts in phrase_counts(tokens, known, scan, longest):
                     offsets = pa.array(np.arange(len(words) + 1, dtype=np.int32) * words.shape[1])
                     lists_of_words = pa.ListArray.from_arrays(offsets, pa.array(words.ravel().view(np.int64)))
                     yield pa.RecordBatch.from_arrays(
@@ -175,16 +187,13 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     words = stored(docs.mapInArrow(_count_words, WORD_COUNTS).groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "word-counts")
     known = np.full(1 << BUCKET_BITS, NEVER, np.uint8)
     _mark(known, words.where(F.col("n") >= least).select(F.shiftrightunsigned("key", 64 - BUCKET_BITS).alias("bucket")), 0)
-    tokens = stored(docs.mapInArrow(_encode(known), "shard int, tokens array<long>"), "word-keys")
+    tokens = stored(docs.mapInArrow(_encode(_packed(known)), "shard int, tokens array<long>"), "word-keys")
 
-    context = docs.sparkSession.sparkContext
     scans, last_new = [], 0
     while len(scans) < last_new + SHARDS:
         scan = len(scans)
-        table = context.broadcast(known)
         part = tokens.where(F.col("shard") == scan % SHARDS).select("tokens")
-        scans.append(stored(_summed(part.mapInArrow(_scan(table, scan, longest), PHRASE_COUNTS)), "phrase-counts"))
-        table.unpersist()
+        scans.append(stored(_summed(part.mapInArrow(_scan(_packed(known), scan, longest), PHRASE_COUNTS)), "phrase-counts"))
         # A phrase is counted in consecutive scans, so these hold all that is known of it.
         reached = _summed(reduce(DataFrame.unionByName, scans[-SHARDS:])).where(F.col("n") >= least)
         if _mark(known, reached.where(F.size("words") < longest).select("bucket"), scan + 1):
