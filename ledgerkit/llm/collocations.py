@@ -33,9 +33,10 @@ SHARDS = 4  # of one cycle
 BUCKET_BITS = 24  # the table of frequent buckets takes 16 MB
 NEVER = 255  # in that table: not frequent so far
 TOKENS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 22  # of texts, but for a single longer one
 STOP = "\n"
 WORD_COUNTS = "lang string, word string, key long, n long"
-PHRASE_COUNTS = "words array<long>, bucket long, n long"
+SIZE_BITS = 3  # the last bits of a phrase's key tell its number of words
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -70,7 +71,10 @@ def word_keys(words: np.ndarray, lang: str) -> np.ndarray:
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
     langs = batch.column("lang")
     for lang in pc.unique(langs):
-        yield lang.as_py(), batch.column("text").filter(pc.equal(langs, lang))
+        texts = batch.column("text").filter(pc.equal(langs, lang))
+        parts = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BYTES_AT_ONCE
+        for part in np.unique(parts):
+            yield lang.as_py(), texts.filter(pa.array(parts == part))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,50 +130,68 @@ def _encode(table: bytes):
     return encode
 
 
-def phrase_counts(tokens: np.ndarray, known: np.ndarray, scan: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words, buckets and counts of the phrases of each length that are being counted in this scan."""
-    hashes = tokens
-    since = known[bucket_of(hashes)]
-    since[tokens == 0] = NEVER
+def started_phrases(tokens: np.ndarray, known: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the places of the phrases worth counting, their keys, and the scan from which they count."""
+    keys = tokens
+    since = np.where(tokens == 0, NEVER, known[bucket_of(tokens)])
     for size in range(2, longest + 1):
         if len(tokens) < size:
             return
-        hashes = mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[size - 1 :])
+        keys = mixed(keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[size - 1 :])
+        keys = keys >> np.uint64(SIZE_BITS) << np.uint64(SIZE_BITS) | np.uint64(size)
         since = np.maximum(since[:-1], since[1:])
-        begun = since != NEVER
-        places = np.flatnonzero(begun & (since <= scan) & (scan < since.astype(int) + SHARDS))
-        if len(places):
-            found, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
-            yield tokens[places[first][:, None] + np.arange(size)], bucket_of(found), counts
-        since = np.where(begun, known[bucket_of(hashes)], NEVER).astype(np.uint8)
+        places = np.flatnonzero(since != NEVER)
+        yield size, places, keys[places], since[places]
+        # A bucket may count as frequent before the phrase itself could be counted.
+        since = np.maximum(since, known[bucket_of(keys)])
+
+
+def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Many lists at once; each begins with 0, so that no phrase runs on into the next one."""
+    for batch in batches:
+        lists = batch.column("tokens")
+        rows = max(1, TOKENS_AT_ONCE * len(lists) // max(1, len(lists.flatten())))
+        for start in range(0, len(lists), rows):
+            yield lists.slice(start, rows).flatten().to_numpy().view(np.uint64)
 
 
 def _scan(table: bytes, scan: int, longest: int):
+    """Counts the phrases whose cycle takes in this scan."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _unpacked(table)
-        for batch in batches:
-            lists = batch.column("tokens")
-            rows = max(1, TOKENS_AT_ONCE * len(lists) // max(1, len(lists.flatten())))
-            for start in range(0, len(lists), rows):
-                # Every list begins with 0, so that no phrase runs on into the next one.
-                tokens = lists.slice(start, rows).flatten().to_numpy().view(np.uint64)
-                for words, buckets, counts in phrase_counts(tokens, known, scan, longest):
-                    offsets = pa.array(np.arange(len(words) + 1, dtype=np.int32) * words.shape[1])
-                    lists_of_words = pa.ListArray.from_arrays(offsets, pa.array(words.ravel().view(np.int64)))
-                    yield pa.RecordBatch.from_arrays(
-                        [lists_of_words, pa.array(buckets), pa.array(counts.astype(np.int64))], ["words", "bucket", "n"]
-                    )
+        for tokens in _token_runs(batches):
+            for _, _, keys, since in started_phrases(tokens, known, longest):
+                found, counts = np.unique(keys[(since <= scan) & (scan < since.astype(int) + SHARDS)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
 
     return count
 
 
-def _mark(known: np.ndarray, buckets: DataFrame, scan: int) -> bool:
-    """Enters buckets that are new in ``known`` as frequent from ``scan`` on; whether there are any.
+def _spell(table: bytes, longest: int):
+    """The words' keys of all phrases in frequent buckets."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(table)
+        for tokens in _token_runs(batches):
+            for size, places, keys, _ in started_phrases(tokens, known, longest):
+                frequent = known[bucket_of(keys)] != NEVER
+                found, first = np.unique(keys[frequent], return_index=True)
+                words = tokens[places[frequent][first][:, None] + np.arange(size)]
+                offsets = pa.array(np.arange(len(words) + 1, dtype=np.int32) * size)
+                lists = pa.ListArray.from_arrays(offsets, pa.array(words.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), lists], ["key", "words"])
+
+    return spell
+
+
+def _mark(known: np.ndarray, keys: DataFrame, scan: int) -> bool:
+    """Enters the keys' buckets that are new in ``known`` as frequent from ``scan`` on; whether there are any.
 
-    They come as bitmaps of fixed size, however many phrases there are.
+    They come as bitmaps of fixed size, however many keys there are.
     """
-    place = F.col("bucket") + 1  # Spark's bitmaps start from 1
-    bits = buckets.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    place = F.shiftrightunsigned("key", 64 - BUCKET_BITS) + 1  # Spark's bitmaps start from 1
+    bits = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     new = False
     for row in bits.collect():
         places = np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")) + (row["part"] - 1) * 32768
@@ -186,24 +208,26 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     """
     words = stored(docs.mapInArrow(_count_words, WORD_COUNTS).groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "word-counts")
     known = np.full(1 << BUCKET_BITS, NEVER, np.uint8)
-    _mark(known, words.where(F.col("n") >= least).select(F.shiftrightunsigned("key", 64 - BUCKET_BITS).alias("bucket")), 0)
+    _mark(known, words.where(F.col("n") >= least), 0)
     tokens = stored(docs.mapInArrow(_encode(_packed(known)), "shard int, tokens array<long>"), "word-keys")
 
     scans, last_new = [], 0
     while len(scans) < last_new + SHARDS:
         scan = len(scans)
         part = tokens.where(F.col("shard") == scan % SHARDS).select("tokens")
-        scans.append(stored(_summed(part.mapInArrow(_scan(_packed(known), scan, longest), PHRASE_COUNTS)), "phrase-counts"))
+        scans.append(stored(_summed(part.mapInArrow(_scan(_packed(known), scan, longest), "key long, n long")), "phrase-counts"))
         # A phrase is counted in consecutive scans, so these hold all that is known of it.
         reached = _summed(reduce(DataFrame.unionByName, scans[-SHARDS:])).where(F.col("n") >= least)
-        if _mark(known, reached.where(F.size("words") < longest).select("bucket"), scan + 1):
+        if _mark(known, reached.where(F.col("key").bitwiseAND((1 << SIZE_BITS) - 1) < longest), scan + 1):
             last_new = scan + 1
-    found = _summed(reduce(DataFrame.unionByName, scans)).where(F.col("n") >= least)
-    return words, stored(found.select("words", F.col("n").alias("a")), "frequent-phrases")
+    found = stored(_summed(reduce(DataFrame.unionByName, scans)).where(F.col("n") >= least), "frequent-phrase-keys")
+    _mark(known, found, len(scans))
+    spelled = tokens.select("tokens").mapInArrow(_spell(_packed(known), longest), "key long, words array<long>").dropDuplicates(["key"])
+    return words, stored(found.join(spelled, "key").select("words", F.col("n").alias("a")), "frequent-phrases")
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("words", "bucket").agg(F.sum("n").alias("n"))
+    return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _without_covered(phrases: DataFrame) -> DataFrame:
@@ -231,8 +255,8 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGES
     would give by chance, at the cut where that is least. Phrases never run
     over punctuation or line ends. A phrase that occurs only within one longer
     phrase is left out. A null language is ``und``; null and empty texts hold
-    no words, and repeated rows count each time. Words are told apart by
-    64-bit keys.
+    no words, and repeated rows count each time. Words and phrases are told
+    apart by keys of about 64 bits.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     words, phrases = count_phrases(texts, least, longest)

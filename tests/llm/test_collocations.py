@@ -57,11 +57,13 @@ def test_phrases_match_a_plain_count(spark):
 
 
 def test_shared_buckets_change_nothing(spark, monkeypatch):
-    # With 16 buckets nearly every phrase shares one with a frequent phrase.
-    monkeypatch.setattr(collocations, "BUCKET_BITS", 4)
+    # Few buckets, so that phrases share them with others that became frequent sooner or later.
     rows = invented_texts()
-    got = collocations.mine_collocations(spark.createDataFrame(rows, SCHEMA), least=10).collect()
-    assert sorted(map(tuple, got)) == plainly_counted(rows, 10, 2000)
+    want = plainly_counted(rows, 10, 2000)
+    for bits in (4, 8):
+        monkeypatch.setattr(collocations, "BUCKET_BITS", bits)
+        got = collocations.mine_collocations(spark.createDataFrame(rows, SCHEMA), least=10).collect()
+        assert sorted(map(tuple, got)) == want
 
 
 def test_no_documents_have_no_phrases(spark):
