@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ BUCKET_BITS = 24  # the table of frequent buckets takes 16 MB
 NEVER = 255  # in that table: not frequent so far
 TOKENS_AT_ONCE = 1 << 20
 BYTES_AT_ONCE = 1 << 22  # of texts, but for a single longer one
+SPELL_TURNS = 16
 STOP = "\n"
 WORD_COUNTS = "lang string, word string, key long, n long"
 SIZE_BITS = 3  # the last bits of a phrase's key tell its number of words
@@ -168,16 +170,16 @@ def _scan(table: bytes, scan: int, longest: int):
     return count
 
 
-def _spell(table: bytes, longest: int):
-    """The words' keys of all phrases in frequent buckets."""
+def _spell(table: bytes, wanted: bytes, longest: int, turns: int):
+    """The words' keys of phrases in wanted buckets; each run of tokens spells one in ``turns`` of them."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _unpacked(table)
-        for tokens in _token_runs(batches):
+        known, asked = _unpacked(table), _unpacked(wanted) != NEVER
+        for run, tokens in enumerate(_token_runs(batches), TaskContext.get().partitionId()):
             for size, places, keys, _ in started_phrases(tokens, known, longest):
-                frequent = known[bucket_of(keys)] != NEVER
-                found, first = np.unique(keys[frequent], return_index=True)
-                words = tokens[places[frequent][first][:, None] + np.arange(size)]
+                mine = asked[bucket_of(keys)] & ((keys >> np.uint64(SIZE_BITS)) % np.uint64(turns) == run % turns)
+                found, first = np.unique(keys[mine], return_index=True)
+                words = tokens[places[mine][first][:, None] + np.arange(size)]
                 offsets = pa.array(np.arange(len(words) + 1, dtype=np.int32) * size)
                 lists = pa.ListArray.from_arrays(offsets, pa.array(words.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), lists], ["key", "words"])
@@ -185,6 +187,22 @@ def _spell(table: bytes, longest: int):
     return spell
 
 
+def _spelled(found: DataFrame, tokens: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
+    """``found`` with the words' keys of each phrase.
+
+    Frequent phrases turn up all over the corpus, so the runs of tokens first
+    share them out; only what its run did not hold is then looked for everywhere.
+    """
+    parts, missing = [], found
+    for turns in (SPELL_TURNS, 1):
+        wanted = np.full_like(known, NEVER)
+        _mark(wanted, missing, 0)
+        words = tokens.mapInArrow(_spell(_packed(known), _packed(wanted), longest, turns), "key long, words array<long>")
+        parts.append(stored(missing.join(words.dropDuplicates(["key"]), "key"), "spelled-phrases"))
+        missing = missing.join(parts[-1], "key", "left_anti")
+    return parts[0].unionByName(parts[1])
+
+
 def _mark(known: np.ndarray, keys: DataFrame, scan: int) -> bool:
     """Enters the keys' buckets that are new in ``known`` as frequent from ``scan`` on; whether there are any.
 
@@ -217,13 +235,17 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
         part = tokens.where(F.col("shard") == scan % SHARDS).select("tokens")
         scans.append(stored(_summed(part.mapInArrow(_scan(_packed(known), scan, longest), "key long, n long")), "phrase-counts"))
         # A phrase is counted in consecutive scans, so these hold all that is known of it.
-        reached = _summed(reduce(DataFrame.unionByName, scans[-SHARDS:])).where(F.col("n") >= least)
+        recent = reduce(DataFrame.unionByName, scans[-SHARDS:])
+        # Whoever has the least count in all has its share of it in one scan at least.
+        likely = recent.where(F.col("n") * SHARDS >= least).select("key").distinct()
+        reached = _summed(recent.join(likely, "key", "left_semi")).where(F.col("n") >= least)
         if _mark(known, reached.where(F.col("key").bitwiseAND((1 << SIZE_BITS) - 1) < longest), scan + 1):
             last_new = scan + 1
-    found = stored(_summed(reduce(DataFrame.unionByName, scans)).where(F.col("n") >= least), "frequent-phrase-keys")
-    _mark(known, found, len(scans))
-    spelled = tokens.select("tokens").mapInArrow(_spell(_packed(known), longest), "key long, words array<long>").dropDuplicates(["key"])
-    return words, stored(found.join(spelled, "key").select("words", F.col("n").alias("a")), "frequent-phrases")
+    counts = reduce(DataFrame.unionByName, scans)
+    likely = stored(counts.where(F.col("n") * SHARDS >= least).select("key").distinct(), "likely-phrases")
+    found = stored(_summed(counts.join(likely, "key", "left_semi")).where(F.col("n") >= least), "frequent-phrase-keys")
+    spelled = _spelled(found, tokens.select("tokens"), known, longest)
+    return words, spelled.select("words", F.col("n").alias("a"))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
