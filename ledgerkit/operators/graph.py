@@ -6,9 +6,10 @@ account's smallest owner), never as all pairs of owners. Components are
 found with the alternating Large-Star / Small-Star algorithm (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014), which converges
 in O(log^2 n) rounds whatever the graph's diameter. Each round is two grouped
-aggregates and two joins over the edge list; the edge list is checkpointed
-to the session's checkpoint folder every round, so lineage stays short and a
-lost executor only costs the current round.
+aggregates and two joins over the edge list. Edges and minima are checkpointed
+to the session's checkpoint folder, so lineage stays short, a lost executor only
+costs the current step, and the joins read plain tables: Spark can split one
+whose node has very many links, which it cannot do below an aggregate.
 
 Only customers with at least one link enter the iteration; everyone else is
 a group of one.
@@ -51,7 +52,7 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every neighbour larger than u re-links to u's smallest neighbourhood member."""
     adj = _both_directions(edges)
-    m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (
         adj.where(F.col("v") > F.col("u"))
         .join(m, "u", "inner")
@@ -64,22 +65,28 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """u and its smaller neighbours all re-link to the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    m = down.groupBy("u").agg(F.min("v").alias("m"))
+    m = down.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     linked = down.join(m, "u", "inner")
     members = linked.select(F.col("v").alias("a"), "m").unionByName(linked.select(F.col("u").alias("a"), "m"))
     return members.where(F.col("a") != F.col("m")).select("a", F.col("m").alias("b")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two checksums that do not depend on their order."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(20,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count("*"), *sums).first())
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``edges``; root is the smallest node
     of its component. Rounds go on until one changes nothing."""
     shared_folder(edges.sparkSession)  # fail early without a checkpoint folder
-    current = edges.checkpoint()
+    current = edges.distinct().checkpoint()
+    seen = _fingerprint(current)
     while True:
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
-        current = nxt
-        if not changed:
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
+        before, seen = seen, _fingerprint(current)
+        if seen == before:
             # Converged: every non-root node points straight at its root.
             return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("root"))

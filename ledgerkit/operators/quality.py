@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.address import part_count
 from ..functions.text import blank_as_null
 from ..sources.feeds import utc_day_number
+from ..sources.workspace import shared_folder
 from .customers import customer_names, summarize_only
 
 DAY_MICROS = 86_400_000_000
@@ -177,3 +178,24 @@ def balance_history(accounts: DataFrame) -> DataFrame:
         (F.col("balance").cast("bigint") - previous).alias("change"),
         F.row_number().over(order).cast("int").alias("snapshot_no"),
     )
+
+
+def folded_id(column: str) -> F.Column:
+    """An ID without outer spaces and with A-Z in lower case; NULL if nothing is left."""
+    return F.nullif(F.translate(F.trim(column), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+
+
+def repaired_owners(raw_accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Account rows whose owner is unknown but alike to exactly one customer, with that customer's ID.
+
+    IDs are alike if they differ in outer spaces and the case of A-Z alone. The
+    lookup takes each unknown ID once. Its result is checkpointed, so that Spark
+    joins a plain table to the account rows and can split an ID with very many.
+    """
+    shared_folder(customers.sparkSession)
+    known = _ids(customers)
+    alike = known.groupBy(folded_id("customerID").alias("folded")).agg(F.min("customerID").alias("repaired_customerID"), F.count("*").alias("n"))
+    wrong = raw_accounts.select(blank_as_null("customerID").alias("customerID"))
+    wrong = _ids(wrong).join(known, "customerID", "left_anti").withColumn("folded", folded_id("customerID"))
+    lookup = wrong.join(alike.where("n = 1"), "folded").select("customerID", "repaired_customerID").checkpoint()
+    return raw_accounts.join(lookup, "customerID").select("customerID", "accountID", "balance", "loaded_at", "repaired_customerID")

@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as q
+from ..operators.deliveries import address_changes
+from ..operators.reconciliation import reconcile
 from ..sources.feeds import FeedFolder
+from ..sources.workspace import scratch_path
+from .jobs import write_documents, write_summary
 from .reference_sql import with_feeds
 
 
@@ -137,3 +141,70 @@ FROM (SELECT DISTINCT accountID, customerID, as_of, balance FROM acc
       WHERE accountID IS NOT NULL AND as_of IS NOT NULL)
 WINDOW w AS (PARTITION BY accountID ORDER BY as_of, customerID ASC NULLS LAST, balance ASC NULLS LAST)"""
 )
+
+
+def account_owner_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows whose owner is misspelt in case or spaces, with the ID that is meant."""
+    feeds = FeedFolder(spark, folder)
+    return q.repaired_owners(feeds.raw("accounts"), feeds.customer_records())
+
+
+ACCOUNT_OWNER_REPAIR_SQL = with_feeds(
+    """,
+ids AS (SELECT DISTINCT customerID AS id, translate(trim(customerID, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+        FROM cust WHERE customerID IS NOT NULL),
+single AS (SELECT folded, min(id) AS id FROM ids WHERE folded != '' GROUP BY folded HAVING count(*) = 1)
+SELECT a.customerID, a.accountID, a.balance, a.loaded_at, s.id AS repaired_customerID
+FROM accounts a JOIN single s
+  ON translate(trim(a.customerID, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = s.folded
+WHERE a.customerID NOT IN (SELECT id FROM ids)"""
+)
+
+
+def address_changes_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses added or removed from one full delivery to the next."""
+    return address_changes(FeedFolder(spark, folder).raw("address_deliveries"))
+
+
+ADDRESS_CHANGES_PER_CUSTOMER_SQL = """
+WITH deliveries AS (
+  SELECT loaded_at, lead(loaded_at) OVER (ORDER BY loaded_at) AS next_at FROM (SELECT DISTINCT loaded_at FROM address_deliveries)),
+held AS (SELECT DISTINCT customerID, address, loaded_at FROM address_deliveries WHERE customerID != '' AND address != ''),
+steps AS (SELECT * FROM deliveries WHERE next_at IS NOT NULL)
+SELECT h.customerID, s.next_at AS delivered_at, h.address, 'removed' AS change
+FROM held h JOIN steps s USING (loaded_at)
+WHERE NOT EXISTS (SELECT 1 FROM held n WHERE n.loaded_at = s.next_at AND n.customerID = h.customerID AND n.address = h.address)
+UNION ALL
+SELECT h.customerID, s.next_at, h.address, 'added'
+FROM held h JOIN steps s ON h.loaded_at = s.next_at
+WHERE NOT EXISTS (SELECT 1 FROM held b WHERE b.loaded_at = s.loaded_at AND b.customerID = h.customerID AND b.address = h.address)"""
+
+
+def full_job_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Store summary and documents, then account for every feed row in them."""
+    feeds = FeedFolder(spark, folder)
+    accounts, customers, addresses = feeds.account_records(), feeds.customer_records(), feeds.address_records()
+    path = scratch_path(spark, "reconciled-summary")
+    summary = write_summary(spark, accounts, customers, path)
+    documents = write_documents(spark, path, addresses, scratch_path(spark, "reconciled-documents"))
+    return reconcile(accounts, customers, addresses, summary, documents)
+
+
+FULL_JOB_RECONCILIATION_SQL = with_feeds(
+    """,
+lines(source, outcome) AS (VALUES
+  ('accounts', 'no_id'), ('accounts', 'unmatched'), ('accounts', 'used'), ('customers', 'no_id'), ('customers', 'unmatched'),
+  ('customers', 'used'), ('addresses', 'no_id'), ('addresses', 'unmatched'), ('addresses', 'used'), ('summary', 'written'),
+  ('documents', 'written')),
+found AS (
+  SELECT 'accounts' AS source, CASE WHEN customerID IS NULL THEN 'no_id'
+    WHEN customerID IN (SELECT customerID FROM cust WHERE customerID IS NOT NULL) THEN 'used' ELSE 'unmatched' END AS outcome, balance AS amount FROM acc
+  UNION ALL SELECT 'customers', CASE WHEN customerID IS NULL THEN 'no_id'
+    WHEN customerID IN (SELECT customerID FROM acc WHERE customerID IS NOT NULL) THEN 'used' ELSE 'unmatched' END, NULL FROM cust
+  UNION ALL SELECT 'addresses', CASE WHEN customerID IS NULL THEN 'no_id'
+    WHEN customerID IN (SELECT customerID FROM summary) THEN 'used' ELSE 'unmatched' END, NULL FROM addr
+  UNION ALL SELECT 'summary', 'written', CASE WHEN row_number() OVER (PARTITION BY customerID) = 1 THEN totalBalance END FROM summary
+  UNION ALL SELECT 'documents', 'written', NULL FROM summary s JOIN addr USING (customerID))
+SELECT l.source, l.outcome, count(f.source) AS rows, CAST(sum(f.amount) AS BIGINT) AS total_balance
+FROM lines l LEFT JOIN found f ON f.source = l.source AND f.outcome = l.outcome GROUP BY l.source, l.outcome"""
+)

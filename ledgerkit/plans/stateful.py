@@ -1,6 +1,7 @@
 """Stored, stateful and iterative jobs over a feed folder: customer groups
 through joint accounts, feed validation into two tables, the latest-row
-snapshot per account and the incrementally refreshed summary.
+snapshot per account, the incrementally refreshed summary and the history of
+customer names.
 
 Stored tables go under the session's shared checkpoint folder.
 """
@@ -12,11 +13,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph, incremental, snapshot, validation
+from ..operators import graph, incremental, name_history, snapshot, validation
+from ..operators.customers import customer_names
 from ..sources.feeds import FeedFolder, utc_day_number
 from ..sources.versioned import VersionedTable
-from ..sources.workspace import scratch_path
-from .reference_sql import int_text_sql
+from ..sources.workspace import scratch_path, shared_folder
+from .reference_sql import int_text_sql, with_feeds
 
 
 def joint_account_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +87,37 @@ SELECT accountID, customerID, balance, as_of, loaded_at FROM (
 WHERE rn = 1"""
 
 
+DAYS_AT_ONCE = 31  # of a backlog
+
+
 def summary_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store what every delivery day adds, then read the summary after the last day."""
+    """Apply the account feed's delivery days in order to a stored summary and return it."""
     feeds = FeedFolder(spark, folder)
-    path = scratch_path(spark, "summary-additions")
-    incremental.store_changed_days(feeds.account_records_with_arrival(), path)
-    return incremental.summary_after(incremental.stored_additions(spark, path), feeds.customer_records())
+    summary = incremental.stored_summary(spark, scratch_path(spark, "stored-summary"))
+    shared_folder(spark)
+    names = customer_names(feeds.customer_records()).checkpoint()
+    incremental.refresh(summary, feeds.account_records_with_arrival(), names, DAYS_AT_ONCE)
+    return incremental.current_summary(summary)
+
+
+def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend a stored name history by one quarter's customer rows after the other."""
+    customers = FeedFolder(spark, folder).customers()
+    history = name_history.stored_history(spark, scratch_path(spark, "name-history"))
+    for number, quarter in enumerate(quarter_batches(customers)):
+        name_history.apply_delivery(history, customers.where(in_quarter(quarter)), number)
+    return name_history.read_history(history)
+
+
+CUSTOMER_NAME_HISTORY_SQL = with_feeds(
+    """
+SELECT customerID, forename, surname, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY customerID ORDER BY loaded_at) AS valid_to
+FROM (
+  SELECT *, lag({'f': forename, 's': surname}) OVER (PARTITION BY customerID ORDER BY loaded_at) AS earlier,
+         row_number() OVER (PARTITION BY customerID ORDER BY loaded_at) AS place
+  FROM (SELECT * FROM cust WHERE customerID IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY customerID, loaded_at
+                                   ORDER BY encode(forename) NULLS LAST, encode(surname) NULLS LAST) = 1))
+WHERE place = 1 OR forename IS DISTINCT FROM earlier.f OR surname IS DISTINCT FROM earlier.s"""
+)

@@ -1,66 +1,110 @@
-"""An append-only change log of keyed rows, read as its latest state.
+"""A stored change log of keyed rows, read as its latest state.
 
-Each write appends the new rows of the keys it changed, tagged with a
-sequence number (a streaming micro-batch ID). Nothing already stored is read
-or rewritten, so a write costs only the changed rows. Reading resolves, per
-key, the rows with the highest sequence number.
+Each change holds the new rows of the keys it touches and a sequence number (a
+streaming micro-batch or a delivery day). It is written to a folder of its own,
+so nothing already stored is read or rewritten, and it counts only once its
+write has committed. Reading takes, per key, the rows of the newest change. A
+change written again after a stop replaces itself.
 
-Re-running a write with the same sequence number (a micro-batch replayed
-after a stop) appends identical rows; the read collapses them, so replays are
-harmless without any bookkeeping.
+``compact`` folds all changes so far into one base with the newest rows alone.
+The base counts from the moment its write commits; from then on readers pass
+over what it replaced, and only then are those folders deleted. So a stop at any
+point loses and doubles nothing, and later changes go on from the base.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .parquet import COMMIT_MARKER
+
 SEQ = "_seq"
 
 
 class ChangeLog:
+    """The log under ``path``; ``key`` names the columns whose rows replace each other.
+
+    One job writes a log at a time.
+    """
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, *key: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
+        self._made: set[str] = set()  # folders that this object wrote; it deletes no others
+
+    def _folder(self, kind: str, seq: int) -> str:
+        return f"{self.path}/{kind}/{seq:020d}"
+
+    def _hadoop(self, path: str):
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
+
+    def _committed(self, kind: str) -> list[int]:
+        """Sequence numbers of the finished folders of one kind, ascending."""
+        files, root = self._hadoop(f"{self.path}/{kind}")
+        if not files.exists(root):
+            return []
+        found = sorted(int(status.getPath().getName()) for status in files.listStatus(root))
+        return [seq for seq in found if files.exists(self._hadoop(f"{self._folder(kind, seq)}/{COMMIT_MARKER}")[1])]
+
+    def last(self) -> int | None:
+        """The newest sequence number applied, whether compacted or not."""
+        return max(self._committed("changes")[-1:] + self._committed("base")[-1:], default=None)
 
     def append(self, rows: DataFrame, seq: int) -> None:
-        """Append the current rows of the keys in ``rows`` as change ``seq``."""
+        """Store the current rows of the keys in ``rows`` as change ``seq``."""
+        if self._committed("base")[-1:] >= [seq]:
+            return  # repeated after a stop, and part of the base already
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        typed.withColumn(SEQ, F.lit(seq).cast("long")).write.mode("append").parquet(self.path)
+        self._write(typed.withColumn(SEQ, F.lit(seq).cast("long")), "changes", seq)
+
+    def _write(self, rows: DataFrame, kind: str, seq: int) -> None:
+        self._made.add(self._folder(kind, seq))
+        rows.write.mode("overwrite").parquet(self._folder(kind, seq))
 
     def writer(self) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function appending each micro-batch as a change."""
+        """A ``foreachBatch`` function storing each micro-batch as a change."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             self.append(batch, batch_id)
 
         return apply
 
-    def _log(self) -> DataFrame:
+    def _newest(self, before: int | None) -> DataFrame:
+        """The newest rows of every key with their sequence numbers: one exchange, by the key."""
         stored = T.StructType(self.schema.fields + [T.StructField(SEQ, T.LongType())])
-        try:
-            return self.spark.read.schema(stored).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], stored)
-
-    def latest(self) -> DataFrame:
-        """The latest rows of every key: the newest sequence number per key
-        over a window partitioned by the key, so the log is shuffled once
-        (the final de-duplication reuses that partitioning). A key's window
-        holds one row group per change of that key (spilled to disk when
-        large); a long-running log should be compacted now and then by
-        writing ``latest()`` as a new base."""
+        earlier = lambda kind: [seq for seq in self._committed(kind) if before is None or seq < before]
+        base = earlier("base")[-1:]
+        folders = [self._folder("base", seq) for seq in base]
+        folders += [self._folder("changes", seq) for seq in earlier("changes") if [seq] > base]
+        log = self.spark.read.schema(stored).parquet(*folders) if folders else self.spark.createDataFrame([], stored)
         newest = F.max(SEQ).over(Window.partitionBy(*self.key))
-        return (
-            self._log()
-            .withColumn("_newest", newest)
-            .where(F.col(SEQ) == F.col("_newest"))
-            .select(*self.schema.fieldNames())
-            .distinct()
-        )
+        return log.withColumn("_newest", newest).where(F.col(SEQ) == F.col("_newest")).drop("_newest")
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The newest rows of every key, as they were ahead of change ``before`` if that is given."""
+        return self._newest(before).select(*self.schema.fieldNames())
+
+    def compact(self) -> None:
+        """Fold the log into one base and delete what that replaced.
+
+        Only folders written through this object are deleted. What an earlier
+        run left behind is passed over by readers and can be cleared by hand.
+        """
+        last = self.last()
+        if last is None:
+            return
+        if self._committed("base")[-1:] != [last]:
+            self._write(self._newest(None), "base", last)
+        replaced = [self._folder("changes", seq) for seq in self._committed("changes") if seq <= last]
+        replaced += [self._folder("base", seq) for seq in self._committed("base") if seq < last]
+        for folder in self._made.intersection(replaced):
+            files, target = self._hadoop(folder)
+            files.delete(target, True)
+            self._made.discard(folder)

@@ -10,14 +10,12 @@ Sinks:
 * row-for-row outputs (parsed addresses, documents) append to a Parquet file
   sink, which commits each micro-batch exactly once through its metadata log;
 * keyed aggregates (measures, summary, daily totals) go through
-  ``foreachBatch`` into a ``ChangeLog``: in update mode a micro-batch holds
-  the complete new rows of exactly the keys it changed, so they are appended
-  with the micro-batch ID and nothing stored is read or rewritten. Readers
-  take each key's newest rows; a micro-batch replayed after a stop appends
-  identical rows, which the read collapses.
-
-Stream state grows with the number of keys (customers, open days), not with
-the number of rows. On a cluster, run these with the RocksDB state store
+  ``foreachBatch`` into a ``ChangeLog``: a micro-batch stores the complete new
+  rows of exactly the keys it changed, under its own number. Readers take each
+  key's newest rows; a micro-batch repeated after a stop replaces itself.
+
+Stream state grows with the number of keys (customers, days), not with the
+number of rows. On a cluster, run these with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so state lives off-heap.
 """
 
@@ -33,9 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.arith import average_half_up
 from ..operators.addresses import parse_addresses
 from ..operators.customers import customer_names
-from ..operators.measures import account_count_agg, account_list_agg, total_balance_agg
+from ..operators.incremental import apply_batch
+from ..operators.measures import account_count_agg, total_balance_agg
 from ..operators.quality import DAY_MICROS
-from ..schemas import DOCUMENT, SUMMARY
+from ..schemas import DOCUMENT
 from ..sources.feeds import typed_accounts, typed_addresses, utc_day_number
 from ..sources.changelog import ChangeLog
 from ..sources.workspace import shared_folder
@@ -69,8 +68,8 @@ MEASURES = T.StructType(
 DAILY_TOTALS = T.StructType(
     [T.StructField("day", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("total_balance", T.LongType())]
 )
-# The part of a day's totals that arrived on one day.
-DAILY_PARTS = T.StructType([T.StructField("seen", T.DateType()), *DAILY_TOTALS.fields])
+DAY_PROGRESS = T.StructType([*DAILY_TOTALS.fields, T.StructField("arrived", T.TimestampType())])
+LOGGED_MEASURES = T.StructType([*MEASURES.fields[:3], T.StructField("last_loaded_at", T.TimestampType())])
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -99,12 +98,8 @@ def measures_log(spark: SparkSession, path: str) -> ChangeLog:
     return ChangeLog(spark, path, MEASURES, "customerID")
 
 
-def summary_log(spark: SparkSession, path: str) -> ChangeLog:
-    return ChangeLog(spark, path, SUMMARY, "customerID")
-
-
-def daily_totals_log(spark: SparkSession, path: str) -> ChangeLog:
-    return ChangeLog(spark, path, DAILY_PARTS, "seen", "day")
+def measure_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, LOGGED_MEASURES, "customerID")
 
 
 def start_account_measures(
@@ -129,32 +124,32 @@ def start_account_measures(
     return _run(writer, available_now)
 
 
+def start_measure_log(accounts: DataFrame, table: ChangeLog, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """A change log of per-customer count, total and latest arrival; compact it between runs."""
+    measures = (
+        accounts.where(F.col("customerID").isNotNull())
+        .groupBy("customerID")
+        .agg(account_count_agg(), total_balance_agg(), F.max("loaded_at").alias("last_loaded_at"))
+    )
+    writer = measures.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _run(writer.foreachBatch(table.writer()), available_now)
+
+
 def start_account_summary(
     accounts: DataFrame, customers: DataFrame, table: ChangeLog, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """The customer account summary kept current as account rows stream in.
 
-    The stream keeps per-customer measures as state; each micro-batch joins
-    the changed customers to their (static) name rows and appends those
-    customers' new summary rows to the change log. The distinct names are
-    computed once and checkpointed, not once per micro-batch.
+    The running measures live in the stored summary itself, not in the stream's
+    state: each micro-batch replaces the rows of the customers it touches, and
+    ``current_summary`` gives the whole summary after any of them. The checkpoint
+    keeps the stream's progress; a micro-batch repeated after a stop starts from
+    the summary before it. The distinct names are computed once.
     """
     shared_folder(customers.sparkSession)
     names = customer_names(customers).checkpoint()
-    measures = (
-        accounts.where(F.col("customerID").isNotNull())
-        .groupBy("customerID")
-        .agg(account_list_agg(), account_count_agg(), total_balance_agg())
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.join(names, "customerID", "inner").withColumn(
-            "averageBalance", average_half_up("totalBalance", "numberAccounts")
-        )
-        table.append(changed, batch_id)
-
-    writer = measures.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return _run(writer, available_now)
+    writer = accounts.writeStream.option("checkpointLocation", checkpoint)
+    return _run(writer.foreachBatch(lambda batch, number: apply_batch(table, batch, names, number)), available_now)
 
 
 def start_address_parse(addresses: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -185,85 +180,69 @@ def start_documents(
     return _run(writer, available_now)
 
 
-def counted_rows(accounts: DataFrame, grace_hours: int = 48) -> DataFrame:
-    """Rows that count toward their balance day: as_of set and loaded_at
-    before the end of as_of's UTC day plus the grace period."""
+def counted(grace_hours: int = 48) -> F.Column:
+    """Whether a row counts toward its balance day: as_of is set, and loaded_at
+    lies before the end of as_of's UTC day plus the grace period."""
     day_end = (utc_day_number(F.col("as_of")).cast("bigint") + 1) * DAY_MICROS
-    return accounts.where(
-        F.col("as_of").isNotNull() & (F.unix_micros("loaded_at") < day_end + grace_hours * 3_600_000_000)
-    )
-
+    return F.col("as_of").isNotNull() & (F.unix_micros("loaded_at") < day_end + grace_hours * 3_600_000_000)
 
-def _with_seen(accounts: DataFrame) -> DataFrame:
-    """Adds ``seen``, the earlier of as_of and loaded_at: a balance dated in the
-    future must not close the days before it."""
-    return accounts.withColumn("seen", F.least("as_of", "loaded_at"))
 
+class DailyTotals:
+    """Row count and balance total per UTC balance day, each day stored once, when it closes.
 
-def _day(moment: F.Column) -> F.Column:
-    return F.date_from_unix_date(utc_day_number(moment))
-
+    A day closes as soon as a row has arrived a grace period or more after its
+    end. Rows come in loaded_at order, so every row that counts toward the day
+    is there by then. ``progress`` holds the running totals of each day and, in a
+    row without a day, the latest arrival; ``days`` holds the closed days.
+    """
 
-def _day_totals() -> list[F.Column]:
-    return [F.count(F.lit(1)).alias("rows"), F.sum("balance").cast("bigint").alias("total_balance")]
+    def __init__(self, spark: SparkSession, path: str, grace_hours: int = 48):
+        self.grace_hours = grace_hours
+        self.progress = ChangeLog(spark, f"{path}/progress", DAY_PROGRESS, "day")
+        self.days = ChangeLog(spark, f"{path}/days", DAILY_TOTALS, "day")
+
+    def start(self, accounts: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Follow the account stream; its state is one row for each balance day."""
+        counts = counted(self.grace_hours)
+        day = F.when(counts, F.date_from_unix_date(utc_day_number(F.col("as_of"))))
+        # Each row stands once for its day and once for the clock; tasks add both up before the exchange.
+        totals = (
+            accounts.select(F.explode(F.array_distinct(F.array(day, F.lit(None).cast("date")))).alias("day"), "balance", "loaded_at")
+            .groupBy("day")
+            .agg(F.count("*").alias("rows"), F.sum("balance").cast("bigint").alias("total_balance"), F.max("loaded_at").alias("arrived"))
+        )
+        writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        return _run(writer.foreachBatch(self._follow), available_now)
 
+    def _follow(self, changed: DataFrame, batch: int) -> None:
+        self.progress.append(changed, batch)
+        before, now = (self._clock(self.progress.latest(limit)) for limit in (batch, batch + 1))
+        self.days.append(self._closing(self.progress.latest(batch + 1), before, now), batch)
 
-def start_daily_totals(
-    accounts: DataFrame, table: ChangeLog, checkpoint: str, grace_hours: int = 48, available_now: bool = True
-) -> StreamingQuery:
-    """Row count and balance total per UTC balance day, in parts.
-
-    A part holds the rows of one balance day that were seen on one day, and is
-    emitted once that day is closed: the watermark trails the latest row seen
-    by the grace period. Late rows are dropped by the per-row rule in
-    ``counted_rows``, so results do not depend on how rows are split into
-    micro-batches."""
-    totals = (
-        _with_seen(counted_rows(accounts, grace_hours))
-        .withWatermark("seen", f"{grace_hours} hours")
-        .groupBy(F.window("seen", "1 day"), _day(F.col("as_of")).alias("day"))
-        .agg(*_day_totals())
-        .select(_day(F.col("window.start")).alias("seen"), "day", "rows", "total_balance")
-    )
+    def _clock(self, progress: DataFrame) -> datetime.datetime | None:
+        return progress.where("day IS NULL").agg(F.max("arrived")).first()[0]
 
-    writer = totals.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(table.writer())
-    return _run(writer, available_now)
+    def _closing(self, progress: DataFrame, after: datetime.datetime | None, until: datetime.datetime | None) -> DataFrame:
+        """Days that close later than ``after``, and by ``until`` if that is given."""
+        closes = F.timestamp_seconds((F.unix_date("day") + 1) * 86_400 + self.grace_hours * 3_600)
+        rows = progress.where("day IS NOT NULL")
+        rows = rows if after is None else rows.where(closes > F.lit(after))
+        return (rows if until is None else rows.where(closes <= F.lit(until))).select(*DAILY_TOTALS.fieldNames())
 
+    def finish(self) -> DataFrame:
+        """At the end of the feed, close the days still open; returns all days.
 
-def daily_totals(table: ChangeLog) -> DataFrame:
-    """The stored parts added up per balance day."""
-    return table.latest().groupBy("day").agg(
-        F.sum("rows").alias("rows"), F.sum("total_balance").cast("bigint").alias("total_balance")
-    )
+        Doing it again stores the same rows.
+        """
+        progress = self.progress.latest()
+        self.days.append(self._closing(progress, self._clock(progress), None), END_OF_FEED)
+        return self.days.latest()
 
 
-# Sequence number of the end-of-feed flush: after any micro-batch ID.
+# Number of the change that the end of a feed adds: after any micro-batch.
 END_OF_FEED = 2**62
 
 
-def close_open_days(spark: SparkSession, landed: str, table: ChangeLog, grace_hours: int = 48) -> DataFrame:
-    """At the end of a feed, emit the parts the watermark never closed.
-
-    No row of an unclosed part was dropped, so recomputing those parts in batch
-    from the landed files gives exactly what the stream held in state. Only
-    rows seen after the last emitted day are read (range filters that reach
-    the Parquet scan). Running it again appends the same rows.
-    """
-    emitted = table.latest()
-    last = emitted.agg(F.max("seen")).first()[0]
-    rows = counted_rows(typed_accounts(spark.read.schema(RAW_ACCOUNTS).parquet(landed)), grace_hours)
-    if last is not None:
-        next_day = F.timestamp_seconds(F.lit(((last - datetime.date(1970, 1, 1)).days + 1) * 86_400))
-        rows = rows.where((F.col("as_of") >= next_day) & (F.col("loaded_at") >= next_day))
-    open_parts = (
-        _with_seen(rows)
-        .groupBy(_day(F.col("seen")).alias("seen"), _day(F.col("as_of")).alias("day"))
-        .agg(*_day_totals())
-    )
-    table.append(open_parts, END_OF_FEED)
-    return daily_totals(table)
-
-
 # What the streams' final tables equal, over the whole feeds (DuckDB).
 ACCOUNT_STREAM_MEASURES_SQL = with_feeds(
     f"""
@@ -271,6 +250,11 @@ SELECT customerID, numberAccounts, totalBalance,
        {half_up_sql('totalBalance', 'numberAccounts')} AS averageBalance
 FROM measures"""
 )
+MEASURE_LOG_SQL = with_feeds(
+    """
+SELECT customerID, count(accountID) AS numberAccounts, CAST(sum(balance) AS BIGINT) AS totalBalance, max(loaded_at) AS last_loaded_at
+FROM acc WHERE customerID IS NOT NULL GROUP BY customerID"""
+)
 DAILY_BALANCE_TOTALS_SQL = with_feeds(
     """
 SELECT CAST(as_of AS DATE) AS day, count(*) AS rows, CAST(sum(balance) AS BIGINT) AS total_balance

@@ -80,7 +80,7 @@ def duck_rows(folder: str, sql: str) -> Counter:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("accounts", "customers", "addresses", "feed_lines"):
+    for name in ("accounts", "customers", "addresses", "address_deliveries", "feed_lines"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -38,13 +38,13 @@ def test_daily_totals_drop_late_rows_and_close_open_days(spark, workdir):
     ]
     root = os.path.join(workdir, "landing")
     _land(spark, root, batches)
-    table = streams.daily_totals_log(spark, os.path.join(workdir, "daily"))
-    streams.start_daily_totals(streams.account_stream(spark, f"{root}/*", 1), table, os.path.join(workdir, "ckpt")).awaitTermination()
-    closed = rows_of(streams.daily_totals(table))
-    assert closed == rows_of(spark.createDataFrame([(dt.date(2026, 3, 1), 2, 10), (dt.date(2026, 3, 2), 1, 7), (dt.date(2026, 3, 20), 1, 3)], streams.DAILY_TOTALS))
-    final = streams.close_open_days(spark, f"{root}/*", table)
-    assert rows_of(final) == rows_of(
-        spark.createDataFrame(
-            [(dt.date(2026, 3, 1), 2, 10), (dt.date(2026, 3, 2), 1, 7), (dt.date(2026, 3, 9), 2, 3), (dt.date(2026, 3, 20), 1, 3)], streams.DAILY_TOTALS
-        )
-    )
+    days = lambda rows: rows_of(spark.createDataFrame(rows, streams.DAILY_TOTALS))
+    one, two = (dt.date(2026, 3, 1), 2, 10), (dt.date(2026, 3, 2), 1, 7)
+    nine, ahead = (dt.date(2026, 3, 9), 2, 3), (dt.date(2026, 3, 20), 1, 3)
+    totals = streams.DailyTotals(spark, os.path.join(workdir, "daily"))
+    totals.start(streams.account_stream(spark, f"{root}/*", 1), os.path.join(workdir, "ckpt")).awaitTermination()
+    assert rows_of(totals.days.latest()) == days([one, two])  # the others have not closed
+    written = spark.read.parquet(os.path.join(workdir, "daily/days/changes/*"))
+    assert rows_of(written.select("day", "_seq")) == rows_of(spark.createDataFrame([(one[0], 1), (two[0], 2)], "day date, n long"))
+    for _ in range(2):  # closing the feed again changes nothing
+        assert rows_of(totals.finish()) == days([one, two, nine, ahead])
