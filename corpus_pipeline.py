@@ -48,10 +48,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that the sources meet their target weights."""
+    """Documents repeated or left out so that the sources meet their target weights.
+
+    A null source is one of its own; documents without words are left out.
+    """
     size = mixing.count_words()
-    mixed = mixing.mix(docs, size, odds=mixing.length_odds(size))
-    return mixed.withColumn("copy", F.explode(F.expr("array_repeat(1, copies)"))).select(docs.columns)
+    rows = docs.select("doc_id", "source", "text", packed(docs).alias("document"))
+    mixed = mixing.mix(rows, size, odds=mixing.length_odds(size))
+    return mixed.select("document", F.explode(F.expr("array_repeat(1, copies)"))).select("document.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,9 +13,8 @@ SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# A table is broadcast only below this many counted rows; beyond it the same
-# join shuffles.
-BROADCAST_ROWS = 300_000
+# A stored table is broadcast only up to this many bytes; beyond it the same join shuffles.
+BROADCAST_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,11 +34,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def small_side(table: DataFrame) -> DataFrame:
-    """A stored table marked for broadcast if it has few enough rows.
-
-    Counting a stored table reads only file footers.
-    """
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """A stored table marked for broadcast if its files are small enough."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def sampled_texts(rows: DataFrame, label: str, most: int) -> DataFrame:

@@ -8,7 +8,6 @@ averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,7 +125,7 @@ def _predict(texts: pd.Series, network: ByteNetwork) -> pd.DataFrame:
         owners.clear()
 
     for i, text in enumerate(texts):
-        if not isinstance(text, str) or not re.search(r"[^\W\d_]", text):
+        if not isinstance(text, str) or not any(map(str.isalpha, text)):
             counts[i] = 0
             continue
         cut = windows_of(text)

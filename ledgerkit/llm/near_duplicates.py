@@ -7,8 +7,9 @@ bits that agree by chance. What passes is confirmed on the full sets.
 
 Within a band every document meets the band's hub: the one that shares the most
 bands with others, such as the text that a group's copies were edited from.
-Only documents that this leaves in another group than their band's hub meet the
-rest of the band, so that large groups of copies cost no pair of each with each.
+Documents that this leaves in another group than their band's hub can be like others
+of the band only through what sets them apart from the hub, and meet them on that. So
+large groups of copies cost no pair of each with each.
 """
 
 from __future__ import annotations
@@ -105,6 +106,36 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     return stored(docs.join(needed, "doc_id").select("doc_id", shingle_hashes(F.col("text"), shingle).alias("set")), "shingle-sets")
 
 
+def _beside_hub(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``placed`` with keys under which alike documents of one hub meet: what one ``asks`` for, another ``offers``.
+
+    If A is like B but not like the hub, and the hub's set is no larger than B's, then A
+    and B share a shingle that the hub lacks: they have more in common than A
+    has with the hub. So documents meet on what they have beyond the hub, which
+    copies edited apart from each other seldom share. If B is the smaller one, A and B
+    may instead lack the same shingles of the hub. B then lacks fewer than
+    t * (hub - B) shingles that A has, with t = percent / (100 + percent), so one more
+    of those it lacks is enough to offer.
+    """
+    hubs = sets.select(F.col("doc_id").alias("hub"), F.col("set").alias("hub_set"))
+    lacking = lambda: F.transform(F.array_sort(F.array_except("hub_set", "set")), lambda x: F.xxhash64(x, F.lit("lacking")))
+    beyond = F.array_except("set", "hub_set")
+    common = F.size("set") - F.size("beyond")
+    near = (100 + percent) * common >= percent * (F.size("set") * (100 + percent) / 100)
+    smaller_by = F.greatest(F.size("hub_set") - F.size("set"), F.lit(0))
+    offered = F.ceil(smaller_by * percent / (100.0 + percent)).cast("int")
+    return (
+        placed.join(sets, "doc_id")
+        .join(hubs, "hub")
+        .withColumns({"beyond": beyond, "lacking": lacking()})
+        .select(
+            *placed.columns,
+            F.when(near, F.concat("beyond", "lacking")).otherwise(F.col("beyond")).alias("asks"),
+            F.concat("beyond", F.slice("lacking", F.lit(1), offered)).alias("offers"),
+        )
+    )
+
+
 def _side(rows: DataFrame, side: str, *keep: str) -> DataFrame:
     """``rows`` as one side of a pair: its columns get the side's prefix, the ID its name."""
     names = [F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in ("doc_id", *keep)]
@@ -144,12 +175,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = PERC
     links = stored(confirmed.select("a", "b").distinct(), "hub-links")
     roots = stored(component_roots(links), "hub-groups")
 
-    # Whoever is not in its hub's group meets the others of that hub. The join
-    # itself compares the full sets, so that only links come out of it.
     named = lambda column, root: roots.select(F.col("node").alias(column), F.col("root").alias(root))
     placed = stored(
-        shared.where("doc_id != b")
-        .select("doc_id", "n", "bits", F.col("b").alias("hub"))
+        shared.select("doc_id", "n", "bits", F.col("b").alias("hub"))
         .dropDuplicates(["doc_id", "hub"])
         .join(named("doc_id", "root"), "doc_id", "left")
         .join(named("hub", "hub_root"), "hub", "left")
@@ -158,11 +186,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = PERC
     )
     open_hubs = stored(placed.where("root != hub_root").select("hub").distinct(), "open-hubs")
     placed = placed.join(small_side(open_hubs), "hub")
-    placed = stored(placed.join(_shingle_sets(texts, placed.select("doc_id"), shingle), "doc_id"), "hub-member-sets")
-    apart = _side(placed.where("root != hub_root").drop("hub_root"), "a", "hub")
-    others = _side(placed, "b", "hub", "hub_root")
+    sets = _shingle_sets(texts, placed.select("doc_id"), shingle)
+    keyed = stored(_beside_hub(placed, sets, percent), "hub-differences")
+    apart = keyed.where("root != hub_root").select("hub", F.col("doc_id").alias("a"), F.col("root").alias("a_root"), F.explode("asks").alias("key"))
+    others = keyed.select("hub", F.col("doc_id").alias("b"), F.col("root").alias("b_root"), "hub_root", F.explode("offers").alias("key"))
     once = F.expr("a_root != b_root AND (a > b OR b_root = hub_root)")
-    more = apart.join(others, "hub").where(once & _likely(percent) & _similar(percent)).select("a", "b").distinct()
+    pairs = stored(apart.join(others, ["hub", "key"]).where(once).select("a", "b").distinct(), "pairs-beside-hubs")
+    sides = placed.dropDuplicates(["doc_id"]).select("doc_id", "n", "bits")
+    likely = stored(pairs.join(_side(sides, "a"), "a").join(_side(sides, "b"), "b").where(_likely(percent)).select("a", "b"), "likely-pairs")
+    more = likely.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_similar(percent)).select("a", "b")
     roots = stored(component_roots(links.unionByName(more)), "near-duplicate-groups")
 
     classes = groups.select("key", "n", F.col("of.doc_id").alias("node")).join(roots, "node", "left").select(

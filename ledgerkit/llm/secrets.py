@@ -47,16 +47,18 @@ def _candidates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([find_candidates(text) for text in texts], dtype=object)
 
 
-def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``secrets``: spans with kind, repositories and owners of the value.
 
     Null and empty texts have none. A null owner or repository counts as one
     of its own. Tokens with ``EXAMPLE_HOLDERS`` owners and repositories are
     examples and left out; for this, copies of one text count once. An existing
-    column named secrets is replaced.
+    column named secrets is replaced. Without ``keep_text`` the result lacks the
+    texts, which then need not be stored on the way.
     """
+    carried = docs if keep_text else docs.drop("text")
     found = stored(
-        docs.select(packed(docs.drop("text")), F.md5("text").alias("text_key"), F.pandas_udf(_candidates, SPANS)("text").alias("spans")),
+        docs.select(packed(carried), F.md5("text").alias("text_key"), F.pandas_udf(_candidates, SPANS)("text").alias("spans")),
         "secret-candidates",
     )
     spread = found.where("size(spans) > 0").select(
@@ -83,9 +85,8 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         .groupBy("text_key")
         .agg(F.array_sort(F.collect_list(F.struct("span.*", "repositories", "owners"))).alias("secrets"))
     )
-    kept = docs.drop("text").columns
     marked = found.drop("spans").join(small_side(stored(spans, "secrets")), "text_key", "left")
-    return unpacked(marked.withColumn("secrets", F.coalesce("secrets", F.array())), kept, "secrets")
+    return unpacked(marked.withColumn("secrets", F.coalesce("secrets", F.array())), carried.columns, "secrets")
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,7 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     counted = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("secrets", lambda s: s["kind"] != "token")
-    return scan_secrets(docs).select(
+    return scan_secrets(docs, keep_text=False).select(
         "doc_id",
         counted("assign").alias("n_assign"),
         counted("access").alias("n_access"),

@@ -1,6 +1,8 @@
 """Corpus operators on rows made up here, against results worked out by hand
 or by a plain brute-force version."""
 
+import itertools
+import random
 import re
 
 import numpy as np
@@ -236,3 +238,43 @@ def test_every_labelled_language_is_learned(documents, monkeypatch):
     docs = documents(*[(i, passage(i, 5)) for i in range(1000)]).withColumn("lang", rare)
     language.identify_language(docs, docs)
     assert learned == [{"aa": 19, "bb": 19, "cc": 2}]
+
+
+def test_mixing_stage_keeps_columns_of_any_name(spark, documents):
+    rows = documents(*[(i, passage(i, 120), f"s{i % 3}") for i in range(30)], (99, None), (98, ""))
+    named = rows.withColumns({c: F.lit(f"own {c}") for c in ("target", "copy", "copies", "source_size", "size", "row")})
+    mixed = corpus_pipeline.mix_sources(spark, named, "")
+    assert mixed.columns == named.columns
+    assert {tuple(r) for r in mixed.select("target", "copy", "copies", "source_size", "size", "row").collect()} == {
+        tuple(f"own {c}" for c in ("target", "copy", "copies", "source_size", "size", "row"))
+    }
+
+
+def test_secret_scan_keeps_texts_and_columns(documents):
+    rows = documents((1, "token = abcdef123"), (2, None)).withColumn("spans", F.lit("own"))
+    found = {r.doc_id: r for r in secrets.scan_secrets(rows).collect()}
+    assert found[1].text == "token = abcdef123" and found[1].spans == "own" and [s.kind for s in found[1].secrets] == ["assign"]
+    assert found[2].text is None and found[2].secrets == []
+
+
+def test_edited_copies_meet_beyond_their_hub(spark):
+    # Made-up copies of one text, each edited on its own, and copies of copies; compared with all pairs.
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(3000)}" for _ in range(90)]
+    texts = []
+    for i in range(220):
+        words = list(draw.choice(texts).split() if texts and i % 4 == 0 else base)
+        for _ in range(draw.randint(0, 9)):
+            at, kind = draw.randrange(len(words)), draw.random()
+            words[at : at + (kind < 0.8)] = [] if 0.6 < kind < 0.8 else [f"w{draw.randrange(3000)}"]
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    got = near_duplicates.near_duplicate_groups(docs, shingle=2).select("doc_id", "component_id").collect()
+    assert dict(map(tuple, got)) == dict(enumerate(root))
+    assert 10 < len(set(root)) < 200
