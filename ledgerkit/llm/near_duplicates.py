@@ -109,29 +109,47 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
 def _beside_hub(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``placed`` with keys under which alike documents of one hub meet: what one ``asks`` for, another ``offers``.
 
-    If A is like B but not like the hub, and the hub's set is no larger than B's, then A
-    and B share a shingle that the hub lacks: they have more in common than A
-    has with the hub. So documents meet on what they have beyond the hub, which
-    copies edited apart from each other seldom share. If B is the smaller one, A and B
-    may instead lack the same shingles of the hub. B then lacks fewer than
-    t * (hub - B) shingles that A has, with t = percent / (100 + percent), so one more
-    of those it lacks is enough to offer.
+    If A is like B but not like a third set R, and R is no larger than B, then A
+    and B share a shingle that R lacks: they have more in common than A has
+    with R. So documents meet on what they have beyond R, which copies edited
+    apart from each other seldom share. If B is the smaller one, A and B may instead
+    lack the same shingles of R. B then lacks fewer than t * (R - B) shingles
+    that A has, with t = percent / (100 + percent), so one more of those it
+    lacks is enough to offer.
+
+    R is the hub's set with whatever most of its members have beyond it, as the hub
+    may have lost some of the common text. The few documents that are like this
+    core, but not like the hub, are compared by way of the hub's own set.
     """
     hubs = sets.select(F.col("doc_id").alias("hub"), F.col("set").alias("hub_set"))
-    lacking = lambda: F.transform(F.array_sort(F.array_except("hub_set", "set")), lambda x: F.xxhash64(x, F.lit("lacking")))
-    beyond = F.array_except("set", "hub_set")
-    common = F.size("set") - F.size("beyond")
-    near = (100 + percent) * common >= percent * (F.size("set") * (100 + percent) / 100)
-    smaller_by = F.greatest(F.size("hub_set") - F.size("set"), F.lit(0))
-    offered = F.ceil(smaller_by * percent / (100.0 + percent)).cast("int")
+    members = stored(placed.join(sets, "doc_id").join(hubs, "hub").withColumn("beyond", F.array_except("set", "hub_set")), "hub-member-sets")
+    sizes = members.groupBy("hub").agg(F.count("*").alias("members"))
+    held = members.select("hub", F.explode("beyond").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("holders"))
+    frequent = held.join(sizes, "hub").where("2 * holders > members").groupBy("hub").agg(F.collect_list("shingle").alias("gained"))
+
+    def lacking(of: str) -> Column:
+        return F.transform(F.array_sort(F.array_except(of, "set")), lambda x: F.xxhash64(x, F.lit(of)))
+
+    def like(of: str, size: Column) -> Column:
+        """Whether the set has enough in common with ``of`` to be like a set of the given size within it."""
+        return (100 + percent) * F.size(F.array_intersect("set", of)) >= percent * (F.size("set") + size)
+
+    def asked(of: str) -> Column:
+        beyond = F.array_except("set", of)
+        return F.when(like(of, F.size("set") * percent / 100), F.concat(beyond, lacking(of))).otherwise(beyond)
+
+    def offered(of: str) -> Column:
+        smaller_by = F.greatest(F.size(of) - F.size("set"), F.lit(0))
+        return F.slice(lacking(of), F.lit(1), F.ceil(smaller_by * percent / (100.0 + percent)).cast("int"))
+
+    core = F.concat("hub_set", F.coalesce("gained", F.array().cast("array<long>")))
     return (
-        placed.join(sets, "doc_id")
-        .join(hubs, "hub")
-        .withColumns({"beyond": beyond, "lacking": lacking()})
+        members.join(frequent, "hub", "left")
+        .withColumn("core", core)
         .select(
             *placed.columns,
-            F.when(near, F.concat("beyond", "lacking")).otherwise(F.col("beyond")).alias("asks"),
-            F.concat("beyond", F.slice("lacking", F.lit(1), offered)).alias("offers"),
+            F.when(like("core", F.size("core")), asked("hub_set")).otherwise(asked("core")).alias("asks"),
+            F.concat("beyond", offered("core"), offered("hub_set")).alias("offers"),
         )
     )
 
