@@ -31,6 +31,7 @@ HASHES = 128  # minima of a set; the bands use the first of them
 PER_LONG = 64 // LOW_BITS
 LEAST_ESTIMATE = 0.59  # five standard errors below the least similarity
 BLOCK = 512  # shingles hashed at a time
+OFTEN = 20  # a shingle counts as common in a hub's group if more than one in so many members have it
 
 
 def shingle_hashes(text: Column, shingle: int) -> Column:
@@ -115,7 +116,12 @@ def _beside_hub(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     apart from each other seldom share. If B is the smaller one, A and B may instead
     lack the same shingles of R. B then lacks fewer than t * (R - B) shingles
     that A has, with t = percent / (100 + percent), so one more of those it
-    lacks is enough to offer.
+    lacks is enough to offer. The worse A is like R, the smaller B must be, so these
+    keys hold how much smaller.
+
+    Every text like A has at least ``percent`` of A's shingles. If R has fewer of
+    them, by n, then A and B share n shingles beyond R, and of those beyond R the n - 1
+    that most members hold need not be keys. This holds for B too.
 
     R is the hub's set with whatever most of its members have beyond it, as the hub
     may have lost some of the common text. The few documents that are like this
@@ -125,31 +131,51 @@ def _beside_hub(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = stored(placed.join(sets, "doc_id").join(hubs, "hub").withColumn("beyond", F.array_except("set", "hub_set")), "hub-member-sets")
     sizes = members.groupBy("hub").agg(F.count("*").alias("members"))
     held = members.select("hub", F.explode("beyond").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("holders"))
-    frequent = held.join(sizes, "hub").where("2 * holders > members").groupBy("hub").agg(F.collect_list("shingle").alias("gained"))
+    common = (
+        held.join(sizes, "hub")
+        .where(F.col("holders") > F.greatest(F.lit(2), F.col("members") / OFTEN))
+        .groupBy("hub")
+        .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("held"), F.first("members").alias("members"))
+    )
+    gained = F.filter("held", lambda x: 2 * x["holders"] > F.col("members"))
+    common = stored(common.select("hub", F.col("held.shingle").alias("often"), gained["shingle"].alias("gained")), "hub-common-shingles")
 
     def lacking(of: str) -> Column:
-        return F.transform(F.array_sort(F.array_except(of, "set")), lambda x: F.xxhash64(x, F.lit(of)))
+        return F.array_sort(F.array_except(of, "set"))
 
-    def like(of: str, size: Column) -> Column:
-        """Whether the set has enough in common with ``of`` to be like a set of the given size within it."""
-        return (100 + percent) * F.size(F.array_intersect("set", of)) >= percent * (F.size("set") + size)
+    def level(smaller_by: Column) -> Column:
+        """Binary digits of how much smaller than R a set is."""
+        return F.length(F.bin(F.greatest(smaller_by, F.lit(1)).cast("long")))
 
-    def asked(of: str) -> Column:
+    def telling(of: str) -> Column:
+        """What the set has beyond ``of``, rare shingles first, without the common ones that need not be keys."""
         beyond = F.array_except("set", of)
-        return F.when(like(of, F.size("set") * percent / 100), F.concat(beyond, lacking(of))).otherwise(beyond)
+        ordered = F.concat(F.array_sort(F.array_except(beyond, "often")), F.array_intersect("often", beyond))
+        least = F.ceil(F.size("set") * percent / 100)  # in common with any text like this one
+        return let(ordered, lambda b: F.slice(b, F.lit(1), F.least(F.size(b), F.size("set") - least + 1).cast("int")))
+
+    def asked(of: str) -> Column:
+        size, shared = F.size("set"), F.size(F.array_intersect("set", of))
+        # With nothing in common beyond R, B must be this much smaller than R.
+        least = F.ceil(F.size(of) + size - (100 + percent) * shared / percent - 1e-6)
+        most = F.greatest(F.floor(F.size(of) - percent * size / 100 + 1e-6), least)
+        by_level = F.transform(F.sequence(level(least), level(most)), lambda v: F.transform(lacking(of), lambda x: F.xxhash64(x, v, F.lit(of))))
+        return F.when(100 * shared >= percent * size, F.concat(telling(of), F.flatten(by_level))).otherwise(telling(of))
 
     def offered(of: str) -> Column:
         smaller_by = F.greatest(F.size(of) - F.size("set"), F.lit(0))
-        return F.slice(lacking(of), F.lit(1), F.ceil(smaller_by * percent / (100.0 + percent)).cast("int"))
+        enough = F.slice(lacking(of), F.lit(1), F.ceil(smaller_by * percent / (100.0 + percent)).cast("int"))
+        return F.transform(enough, lambda x: F.xxhash64(x, level(smaller_by), F.lit(of)))
 
-    core = F.concat("hub_set", F.coalesce("gained", F.array().cast("array<long>")))
+    none = F.array().cast("array<long>")
+    like_core = (100 + percent) * F.size(F.array_intersect("set", "core")) >= percent * (F.size("set") + F.size("core"))
     return (
-        members.join(frequent, "hub", "left")
-        .withColumn("core", core)
+        members.join(small_side(common), "hub", "left")
+        .withColumns({"core": F.concat("hub_set", F.coalesce("gained", none)), "often": F.coalesce("often", none)})
         .select(
             *placed.columns,
-            F.when(like("core", F.size("core")), asked("hub_set")).otherwise(asked("core")).alias("asks"),
-            F.concat("beyond", offered("core"), offered("hub_set")).alias("offers"),
+            F.when(like_core, asked("hub_set")).otherwise(asked("core")).alias("asks"),
+            F.concat(F.array_union(telling("core"), telling("hub_set")), offered("core"), offered("hub_set")).alias("offers"),
         )
     )
 
