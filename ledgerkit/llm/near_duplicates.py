@@ -129,7 +129,7 @@ def _beside_hub(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     hubs = sets.select(F.col("doc_id").alias("hub"), F.col("set").alias("hub_set"))
     members = stored(placed.join(sets, "doc_id").join(hubs, "hub").withColumn("beyond", F.array_except("set", "hub_set")), "hub-member-sets")
-    sizes = members.groupBy("hub").agg(F.count("*").alias("members"))
+    sizes = small_side(stored(members.groupBy("hub").agg(F.count("*").alias("members")), "hub-sizes"))
     held = members.select("hub", F.explode("beyond").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("holders"))
     common = (
         held.join(sizes, "hub")
