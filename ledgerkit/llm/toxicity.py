@@ -23,6 +23,7 @@ LETTERS = r"[^\W\d_]+"  # a word, for Python's re
 JVM_LETTERS = r"\p{L}+"
 LEAST_TOXIC_DOCUMENTS = 5
 LEAST_RATIO = 20.0  # of a term's rate in toxic documents to that in clean ones
+CHANCE_TERMS = 1.0  # terms that chance may add to the lexicon, on average, however many words are tested
 LEAST_FUZZY_LENGTH = 5  # shorter terms must be spelled exactly
 LEARN_ROWS = 20_000  # distinct labelled texts that the regression learns from, at most
 CONTEXT = 60  # characters on either side of a hit in which quote marks count
@@ -97,7 +98,9 @@ def text_features(text: str | None, lexicon: FuzzyLexicon, known: dict[str, str
     if not terms:
         return [0.0, 0.0, 0.0, 0.0, 0.0]
     used, quoted, hits = {}, {}, 0
-    for match in re.finditer(r"\b(?:" + "|".join(map(re.escape, sorted(terms))) + r")\b", lowered):
+    for match in re.finditer(LETTERS, lowered):
+        if match[0] not in terms:
+            continue
         before = lowered[max(0, match.start() - CONTEXT) : match.start()]
         after = lowered[match.end() : match.end() + CONTEXT]
         inside = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
@@ -124,6 +127,8 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1). Every distinct text counts
     once with each label, so that copies of one text do not make its words terms.
+    The more words there are, the surer each must be, so chance adds no more terms
+    to a large table than to a small one.
     """
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(JVM_LETTERS), F.lit(0)))
     texts = labelled.select(F.xxhash64("text").alias("text_key"), "toxic", found.alias("terms")).dropDuplicates(["text_key", "toxic"])
@@ -131,7 +136,15 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     spread = texts.select("toxic", F.explode("terms").alias("term"))
     counts = spread.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     ratio = ((F.col("toxic") + 0.5) / (size.get(1, 0) + 1)) / ((F.col("clean") + 0.5) / (size.get(0, 0) + 1))
-    terms = counts.where(F.col("toxic") >= LEAST_TOXIC_DOCUMENTS).select("term", ratio.alias("ratio")).where(F.col("ratio") >= LEAST_RATIO)
+    tested = stored(counts.where(F.col("toxic") + F.col("clean") >= LEAST_TOXIC_DOCUMENTS), "tested-words")
+    # Chernoff's bound on the chance that a word's texts hold this many toxic ones.
+    texts_with, share = F.col("toxic") + F.col("clean"), size.get(1, 0) / max(1, sum(size.values()))
+    surprise = sum(
+        F.when(F.col(c) > 0, F.col(c) * F.ln(F.col(c) / texts_with / expected)).otherwise(0.0)
+        for c, expected in (("toxic", max(share, 1e-9)), ("clean", max(1 - share, 1e-9)))
+    )
+    sure = surprise >= float(np.log(max(1, tested.count()) / CHANCE_TERMS))
+    terms = tested.where(F.col("toxic") >= LEAST_TOXIC_DOCUMENTS).where(sure).select("term", ratio.alias("ratio")).where(F.col("ratio") >= LEAST_RATIO)
     # A misspelled word counts as the first term that fits, so the strongest come first.
     return {r["term"]: float(np.log(r["ratio"])) for r in sorted(terms.collect(), key=lambda r: (-r["ratio"], r["term"]))}
 
