@@ -1,6 +1,7 @@
 """Corpus operators on rows made up here, against results worked out by hand
 or by a plain brute-force version."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -152,6 +153,45 @@ def test_secrets_keep_owned_tokens_and_leave_out_shared_ones(documents):
     }
 
 
+def test_assigned_values_are_found_where_they_stand_bare(documents):
+    # Invented keys. "sample77" is assigned too, but so many hold it that it is an example.
+    docs = documents(
+        (1, "password = hunter22.", "a"), (2, "so I typed hunter22. Then (hunter22)", "b"), (3, "hunter222 or xhunter22", "b"),
+        (4, "token: changeme", "a"), (5, "changeme soon, abc123 too", "b"), (6, "secret=sample77", "a"),
+        *[(10 + i, f"text {i} has sample77", f"owner{i}") for i in range(10)],
+    )
+    got = by_id(secrets.scan_secrets(docs), "secrets")
+    spans = {i: [(s.kind, s.start, s.end, s.owners) for s in r[0]] for i, r in got.items() if r[0]}
+    assert spans == {
+        1: [("assign", 0, 20, 2)], 2: [("known", 11, 19, 2), ("known", 27, 35, 2)], 4: [("assign", 0, 15, 1)], 6: [("assign", 0, 15, 11)],
+    }
+
+
+def test_document_scan_counts_base_spans_and_lists_all(documents, tmp_path, spark):
+    # Invented keys.
+    texts = ["é token = abc123def and " + "0f" * 12, "saw abc123def", None, ""]
+    documents(*enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(secrets.scan_documents(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256", "spans", "most_owners")
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    base = "assign:2:19,hex:24:48"
+    assert got == {0: (1, 0, 1, digest(base), base, 1), 1: (0, 0, 0, digest(""), "known:4:13", 1), 2: (0, 0, 0, digest(""), "", 0), 3: (0, 0, 0, digest(""), "", 0)}
+
+
+def test_terms_count_beside_digits_and_chance_words_are_no_terms(documents):
+    # "grumble" stands in for abuse.
+    lexicon = toxicity.FuzzyLexicon({"grumble": 2.0})
+    assert toxicity.text_features("grumble_1 x", lexicon, {})[0] == 2.0
+    # Each "few" word is in five texts, toxic ones by chance: too little among so many words.
+    draw = random.Random(1)
+    stem = lambda i: "few" + "".join(chr(97 + int(d)) for d in f"{i:04}")
+    texts = [[f"own{chr(97 + i % 26)}{chr(97 + i // 26)}"] + ["grumble"] * (i % 2) for i in range(200)]
+    for i in range(3000):
+        for at in draw.sample(range(200), 5):
+            texts[at].append(stem(i))
+    labelled = documents(*[(i, " ".join(t)) for i, t in enumerate(texts)]).select("text", (F.col("doc_id") % 2).alias("toxic"))
+    assert set(toxicity.learn_lexicon(labelled)) == {"grumble"}
+
+
 def test_misspelled_terms_are_found():
     lexicon = toxicity.FuzzyLexicon({"grumble": 2.0, "snark": 1.0})
     assert [lexicon.find(w) for w in ("grumble", "grmble", "grumblee", "gxumble", "snrak", "snar", "grum")] == [
