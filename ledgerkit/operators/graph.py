@@ -93,13 +93,18 @@ def component_roots(edges: DataFrame) -> DataFrame:
             ).distinct()
 
 
-def customer_groups(accounts: DataFrame) -> DataFrame:
-    """``(customerID, group_id, group_size)`` for every non-null customerID;
-    group_id is the smallest customerID of its group."""
+def group_labels(accounts: DataFrame) -> DataFrame:
+    """``(customerID, group_id)`` for every non-null customerID; group_id is the
+    smallest customerID of its group."""
     nodes = accounts.select("customerID").where(F.col("customerID").isNotNull()).distinct()
     roots = component_roots(account_links(accounts))
-    labelled = nodes.join(roots.withColumnRenamed("node", "customerID"), "customerID", "left").select(
+    return nodes.join(roots.withColumnRenamed("node", "customerID"), "customerID", "left").select(
         "customerID", F.coalesce("root", "customerID").alias("group_id")
     )
+
+
+def customer_groups(accounts: DataFrame) -> DataFrame:
+    """``group_labels`` with the number of customers in each group, ``group_size``."""
+    labelled = group_labels(accounts)
     sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labelled.join(sizes, "group_id", "inner").select("customerID", "group_id", "group_size")

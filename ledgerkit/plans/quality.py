@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as q
+from ..operators.address_repair import repaired_addresses
 from ..operators.deliveries import address_changes
 from ..operators.reconciliation import reconcile
 from ..sources.feeds import FeedFolder
@@ -208,3 +209,18 @@ found AS (
 SELECT l.source, l.outcome, count(f.source) AS rows, CAST(sum(f.amount) AS BIGINT) AS total_balance
 FROM lines l LEFT JOIN found f ON f.source = l.source AND f.outcome = l.outcome GROUP BY l.source, l.outcome"""
 )
+
+
+def shifted_address_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses whose extra parts push city and country out of place, put right."""
+    return repaired_addresses(FeedFolder(spark, folder).raw("addresses"))
+
+
+SHIFTED_ADDRESS_REPAIR_SQL = """
+WITH split AS (
+  SELECT *, row_number() OVER () AS n, list_transform(string_split(address, ','), lambda x: trim(x, ' ')) AS p FROM addresses),
+places AS (SELECT DISTINCT p[3] AS city, p[4] AS country FROM split WHERE len(p) = 4 AND p[3] != '' AND p[4] != ''),
+starts AS (SELECT n, p, unnest(range(3, len(p))) AS i FROM split WHERE len(p) > 4),
+found AS (SELECT n, min(i) AS i FROM starts JOIN places ON p[i] = city AND p[i + 1] = country GROUP BY n HAVING count(*) = 1)
+SELECT addressID, customerID, address, p[1] AS streetNumber, array_to_string(p[2:i - 1], ', ') AS streetName, p[i] AS city, p[i + 1] AS country
+FROM split JOIN found USING (n) WHERE i > 3"""

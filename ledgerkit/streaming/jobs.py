@@ -90,7 +90,7 @@ def address_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return typed_addresses(read_landed(spark, path, RAW_ADDRESSES, files_per_trigger))
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_query(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -121,7 +121,7 @@ def start_account_measures(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(table.writer())
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def start_measure_log(accounts: DataFrame, table: ChangeLog, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -132,7 +132,7 @@ def start_measure_log(accounts: DataFrame, table: ChangeLog, checkpoint: str, av
         .agg(account_count_agg(), total_balance_agg(), F.max("loaded_at").alias("last_loaded_at"))
     )
     writer = measures.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return _run(writer.foreachBatch(table.writer()), available_now)
+    return run_query(writer.foreachBatch(table.writer()), available_now)
 
 
 def start_account_summary(
@@ -149,7 +149,7 @@ def start_account_summary(
     shared_folder(customers.sparkSession)
     names = customer_names(customers).checkpoint()
     writer = accounts.writeStream.option("checkpointLocation", checkpoint)
-    return _run(writer.foreachBatch(lambda batch, number: apply_batch(table, batch, names, number)), available_now)
+    return run_query(writer.foreachBatch(lambda batch, number: apply_batch(table, batch, names, number)), available_now)
 
 
 def start_address_parse(addresses: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -160,7 +160,7 @@ def start_address_parse(addresses: DataFrame, sink: str, checkpoint: str, availa
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def start_documents(
@@ -177,7 +177,7 @@ def start_documents(
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def counted(grace_hours: int = 48) -> F.Column:
@@ -212,7 +212,7 @@ class DailyTotals:
             .agg(F.count("*").alias("rows"), F.sum("balance").cast("bigint").alias("total_balance"), F.max("loaded_at").alias("arrived"))
         )
         writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        return _run(writer.foreachBatch(self._follow), available_now)
+        return run_query(writer.foreachBatch(self._follow), available_now)
 
     def _follow(self, changed: DataFrame, batch: int) -> None:
         self.progress.append(changed, batch)

@@ -60,6 +60,8 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 9)
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(sorted((_norm(v) for v in value), key=repr))
     if hasattr(value, "isoformat"):
