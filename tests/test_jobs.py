@@ -4,12 +4,13 @@ after a stopped document write. The files are made up for the test."""
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
 from ledgerkit.plans.jobs import JobPaths, StageFailed, run_all
 from ledgerkit.schemas import DOCUMENT, SUMMARY
-from ledgerkit.sources.parquet import read_parquet
+from ledgerkit.sources.parquet import read_parquet, write_parquet
 
 from .conftest import rows_of
 from .test_edge_cases import EXPECTED_DOCUMENTS, EXPECTED_SUMMARY
@@ -102,3 +103,15 @@ def test_missing_address_feed_fails_the_document_stage_only(spark, paths, workdi
         run_all(spark, broken)
     assert err.value.stage == "document"
     assert read_parquet(spark, paths.summary, SUMMARY).count() == len(EXPECTED_SUMMARY)
+
+
+def test_single_file_is_gathered_from_stored_columns(spark, workdir):
+    # Long lists of similar texts: shuffled as rows, they would take many times their stored size.
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")) / "ledgerkit"
+    before = set(folder.glob("parts-*"))
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id", "transform(sequence(1, 50), i -> concat('ACC', id * 50 + i)) AS accounts")
+    write_parquet(rows, f"{workdir}/single", single_file=True)
+    (parts,) = set(folder.glob("parts-*")) - before
+    assert len(list(parts.glob("*.parquet"))) == 4
+    assert len(list(Path(f"{workdir}/single").glob("*.parquet"))) == 1
+    assert rows_of(spark.read.parquet(f"{workdir}/single")) == rows_of(rows)
