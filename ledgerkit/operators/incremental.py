@@ -28,7 +28,7 @@ STORED = T.StructType([*SUMMARY.fields, T.StructField("named", T.BooleanType())]
 
 
 def stored_summary(spark: SparkSession, path: str) -> ChangeLog:
-    return ChangeLog(spark, path, STORED, "customerID")
+    return ChangeLog(spark, path, STORED, "customerID", bucketed=True)
 
 
 def current_summary(summary: ChangeLog) -> DataFrame:
@@ -42,7 +42,7 @@ def apply_batch(summary: ChangeLog, accounts: DataFrame, names: DataFrame, batch
     Batches are numbered in the order in which they are applied.
     """
     added = (
-        accounts.where(F.col("customerID").isNotNull())
+        summary.dealt(accounts.where(F.col("customerID").isNotNull()).select("customerID", "accountID", "balance"))
         .groupBy("customerID")
         .agg(account_list_agg(), account_count_agg(), total_balance_agg())
     )
@@ -81,6 +81,8 @@ def refresh(summary: ChangeLog, accounts: DataFrame, names: DataFrame, days_at_o
     days to a batch: a customer touched on several of them is then written once.
     """
     days = pending_days(summary, accounts)
+    if len(days) > days_at_once:
+        names = summary.stored_alike(names, "customer-names")
     for i in range(0, len(days), days_at_once):
         group = days[i : i + days_at_once]
         apply_batch(summary, rows_of_days(accounts, group), names, group[-1])

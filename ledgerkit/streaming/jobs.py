@@ -37,7 +37,6 @@ from ..operators.quality import DAY_MICROS
 from ..schemas import DOCUMENT
 from ..sources.feeds import typed_accounts, typed_addresses, utc_day_number
 from ..sources.changelog import ChangeLog
-from ..sources.workspace import shared_folder
 from ..plans.reference_sql import half_up_sql, with_feeds
 
 RAW_ACCOUNTS = T.StructType(
@@ -146,8 +145,7 @@ def start_account_summary(
     keeps the stream's progress; a micro-batch repeated after a stop starts from
     the summary before it. The distinct names are computed once.
     """
-    shared_folder(customers.sparkSession)
-    names = customer_names(customers).checkpoint()
+    names = table.stored_alike(customer_names(customers), "customer-names")
     writer = accounts.writeStream.option("checkpointLocation", checkpoint)
     return run_query(writer.foreachBatch(lambda batch, number: apply_batch(table, batch, names, number)), available_now)
 

@@ -124,6 +124,26 @@ def test_incremental_refresh_goes_on_after_a_stop(spark, workdir, monkeypatch):
     assert rows_of(incremental.current_summary(again)) == rows_of(summarize(rows, names))
 
 
+def test_stored_summary_is_read_without_shuffling_it(spark, workdir):
+    rows = _account_rows(spark, ("C1", "A1", 10, 1), ("C1", "A2", 5, 2), ("C2", "A3", 1, 2), ("C1", "A4", 1, 3))
+    names = spark.createDataFrame([("C1", "Ada", "L"), ("C2", None, "M")], "customerID string, forename string, surname string")
+    summary = incremental.stored_summary(spark, f"{workdir}/in-buckets")
+    incremental.refresh(summary, rows, names)
+    current = incremental.current_summary(summary)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(current) == rows_of(summarize(rows, names))
+    # The log keeps its number of buckets, whatever a later session has.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = incremental.stored_summary(spark, f"{workdir}/in-buckets")
+        later = rows.unionByName(_account_rows(spark, ("C2", "A5", 2, 4)))
+        assert len(incremental.refresh(again, later, names)) == 1
+        assert rows_of(incremental.current_summary(again)) == rows_of(summarize(later, names))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 LOGGED = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType())])
 
 
