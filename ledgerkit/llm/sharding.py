@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import packed, read_table, running_totals, stored, unpacked
+from .common import packed, read_table, running_totals, small_side, stored, unpacked
 
 SHARDS = 40
 ROW_BYTES = 16  # what a document takes besides its text
@@ -33,13 +33,16 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: Column, order: Sequence[s
     """
     keys = [f"key_{i}" for i in range(len(order))]
     sized = rows.select(packed(rows), size.alias("size"), *[F.col(f"`{c}`").alias(k) for c, k in zip(order, keys)])
-    placed = running_totals(sized, keys, "size")
+    # Only numbers, keys and sizes are put in order; the rows themselves wait for their places.
+    numbered = stored(sized.withColumn("number", F.monotonically_increasing_id()), "numbered-rows")
+    placed = running_totals(numbered.select("number", "size", *keys), [*keys, "number"], "size")
     # A document belongs where its middle lies.
     cut = F.expr(f"int((2 * before + size) * {shards} div (2 * overall))")
     dealt = placed.withColumn("shard", cut)
     firsts = dealt.groupBy("shard").agg(F.min("position").alias("first"))
-    numbered = dealt.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("position") - F.col("first"))
-    return unpacked(numbered, rows.columns, "shard", "slot")
+    slots = dealt.join(F.broadcast(firsts), "shard").select("number", "shard", (F.col("position") - F.col("first")).alias("slot"))
+    places = small_side(stored(slots, "places"))
+    return unpacked(numbered.select("row", "number").join(places, "number"), rows.columns, "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +52,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         document_bytes().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
     )
-    # Stored first, so that dealing the rows out by range reads no text again.
-    return shard_by_bytes(stored(documents, "document-sizes"), SHARDS, F.col("size")).select(
+    return shard_by_bytes(documents, SHARDS, F.col("size")).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -43,6 +43,13 @@ def test_shards_are_contiguous_balanced_and_gapless(documents):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+def test_texts_are_not_shuffled_for_their_places(documents):
+    docs = documents(*[(i // 2, f"text {i}") for i in range(50)])
+    dealt = sharding.shard_by_bytes(docs, 4, sharding.document_bytes())
+    assert "hashpartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.text for r in dealt.collect()) == sorted(r.text for r in docs.collect())
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents((1, "a")).where("false")
     labelled = none.select("text", F.lit(1).alias("toxic"))
