@@ -33,7 +33,8 @@ MOST = 2000  # phrases reported of each language
 SHARDS = 4  # of one cycle
 BUCKET_BITS = 24  # the table of frequent buckets takes 16 MB
 NEVER = 255  # in that table: not frequent so far
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 19
+TOKENS_STORED = 1 << 15  # in one row, or up to the next stop
 BYTES_AT_ONCE = 1 << 22  # of texts, but for a single longer one
 SPELL_TURNS = 16
 STOP = "\n"
@@ -102,8 +103,15 @@ def _unpacked(table: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(table), np.uint8)
 
 
+def _place_type(found: np.ndarray) -> type:
+    return np.uint16 if len(found) <= 1 << 16 else np.uint32
+
+
 def _encode(table: bytes):
-    """Texts as arrays of word keys; 0 stands for a stop and for any run of words that are too rare."""
+    """Texts as runs of word keys; 0 stands for a stop and for any run of words that are too rare.
+
+    A run is stored as bytes: its distinct keys, and packed for each word the place of its key among them.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _unpacked(table)
@@ -123,11 +131,12 @@ def _encode(table: bytes):
                 tokens = tokens[kept]
                 # Cut only where no phrase can go on.
                 gaps = np.flatnonzero(tokens == 0)
-                cuts = np.unique(gaps[np.searchsorted(gaps, np.arange(0, len(tokens), 4096), "right") - 1])
-                offsets = pa.array(np.append(cuts, len(tokens)).astype(np.int32))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(tokens.view(np.int64)))
-                shard = pa.array((np.arange(len(lists)) % SHARDS).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([shard, lists], ["shard", "tokens"])
+                cuts = np.unique(gaps[np.searchsorted(gaps, np.arange(0, len(tokens), TOKENS_STORED), "right") - 1])
+                runs = [np.unique(run, return_inverse=True) for run in np.split(tokens, cuts[1:])]
+                shard = pa.array((np.arange(len(runs)) % SHARDS).astype(np.int32))
+                distinct = pa.array([found.tobytes() for found, _ in runs], pa.binary())
+                places = pa.array([zlib.compress(at.astype(_place_type(found)), 1) for found, at in runs], pa.binary())
+                yield pa.RecordBatch.from_arrays([shard, distinct, places], ["shard", "keys", "places"])
 
     return encode
 
@@ -149,12 +158,18 @@ def started_phrases(tokens: np.ndarray, known: np.ndarray, longest: int) -> Iter
 
 
 def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Many lists at once; each begins with 0, so that no phrase runs on into the next one."""
+    """Many stored runs at once; each begins with 0, so that no phrase runs on into the next one."""
     for batch in batches:
-        lists = batch.column("tokens")
-        rows = max(1, TOKENS_AT_ONCE * len(lists) // max(1, len(lists.flatten())))
-        for start in range(0, len(lists), rows):
-            yield lists.slice(start, rows).flatten().to_numpy().view(np.uint64)
+        runs, size = [], 0
+        for distinct, places in zip(batch.column("keys"), batch.column("places")):
+            found = np.frombuffer(distinct.as_buffer(), np.uint64)
+            runs.append(found[np.frombuffer(zlib.decompress(places.as_buffer()), _place_type(found))])
+            size += len(runs[-1])
+            if size >= TOKENS_AT_ONCE:
+                yield np.concatenate(runs)
+                runs, size = [], 0
+        if runs:
+            yield np.concatenate(runs)
 
 
 def _scan(table: bytes, scan: int, longest: int):
@@ -227,12 +242,12 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     words = stored(docs.mapInArrow(_count_words, WORD_COUNTS).groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "word-counts")
     known = np.full(1 << BUCKET_BITS, NEVER, np.uint8)
     _mark(known, words.where(F.col("n") >= least), 0)
-    tokens = stored(docs.mapInArrow(_encode(_packed(known)), "shard int, tokens array<long>"), "word-keys")
+    tokens = stored(docs.mapInArrow(_encode(_packed(known)), "shard int, keys binary, places binary"), "word-keys")
 
     scans, last_new = [], 0
     while len(scans) < last_new + SHARDS:
         scan = len(scans)
-        part = tokens.where(F.col("shard") == scan % SHARDS).select("tokens")
+        part = tokens.where(F.col("shard") == scan % SHARDS).select("keys", "places")
         scans.append(stored(_summed(part.mapInArrow(_scan(_packed(known), scan, longest), "key long, n long")), "phrase-counts"))
         # A phrase is counted in consecutive scans, so these hold all that is known of it.
         recent = reduce(DataFrame.unionByName, scans[-SHARDS:])
@@ -244,7 +259,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     counts = reduce(DataFrame.unionByName, scans)
     likely = stored(counts.where(F.col("n") * SHARDS >= least).select("key").distinct(), "likely-phrases")
     found = stored(_summed(counts.join(likely, "key", "left_semi")).where(F.col("n") >= least), "frequent-phrase-keys")
-    spelled = _spelled(found, tokens.select("tokens"), known, longest)
+    spelled = _spelled(found, tokens.select("keys", "places"), known, longest)
     return words, spelled.select("words", F.col("n").alias("a"))
 
 

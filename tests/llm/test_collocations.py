@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerkit.llm import collocations
 
@@ -66,6 +67,19 @@ def test_shared_buckets_change_nothing(spark, monkeypatch):
         assert sorted(map(tuple, got)) == want
 
 
+def test_stored_words_take_little_memory_and_come_back_in_runs(monkeypatch):
+    monkeypatch.setattr(collocations, "TOKENS_STORED", 1000)
+    monkeypatch.setattr(collocations, "TOKENS_AT_ONCE", 5000)
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 2000, "text": ["one two three four five six seven"] * 2000})
+    every_word = collocations._packed(np.zeros(1 << collocations.BUCKET_BITS, np.uint8))
+    stored = list(collocations._encode(every_word)(iter([texts])))
+    words = 2000 * 8  # with the stop that ends each text
+    assert sum(batch.nbytes for batch in stored) < 2 * words
+    runs = list(collocations._token_runs(iter(stored)))
+    assert sum(map(len, runs)) == words and max(map(len, runs)) < 5000 + 1000 + 8
+    assert all(run[0] == 0 and (run != 0).sum() * 8 == len(run) * 7 for run in runs)
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
