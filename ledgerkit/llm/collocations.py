@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..sources.buckets import read_buckets, write_buckets
+from ..sources.workspace import scratch_path
 from .common import read_table, stored
 
 LEAST = 100  # occurrences of a phrase
@@ -39,6 +41,7 @@ BYTES_AT_ONCE = 1 << 22  # of texts, but for a single longer one
 SPELL_TURNS = 16
 STOP = "\n"
 WORD_COUNTS = "lang string, word string, key long, n long"
+PHRASE_COUNTS = "key long, n long"
 SIZE_BITS = 3  # the last bits of a phrase's key tell its number of words
 
 
@@ -234,6 +237,28 @@ def _mark(known: np.ndarray, keys: DataFrame, scan: int) -> bool:
     return new
 
 
+class _ScanCounts:
+    """How often each scan met each phrase, in hash buckets, so that scans are added up without shuffling them again."""
+
+    def __init__(self, spark: SparkSession, least: int):
+        self.spark, self.least = spark, least
+        self.path = scratch_path(spark, "phrase-counts")
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.scans: list[str] = []
+
+    def add(self, counts: DataFrame) -> None:
+        self.scans.append(f"scan-{len(self.scans)}")
+        write_buckets(_summed(counts), f"{self.path}/{self.scans[-1]}", self.buckets, ["key"])
+
+    def reached(self, first: int = 0) -> DataFrame:
+        """The phrases that the scans from ``first`` on met ``least`` times or more."""
+        schema = T.StructType.fromDDL(PHRASE_COUNTS)
+        counts = read_buckets(self.spark, self.path, self.scans[first:], schema, self.buckets, ["key"])
+        # Whoever has the least count in all has its share of it in one scan at least.
+        likely = counts.where(F.col("n") * SHARDS >= self.least).select("key")
+        return _summed(counts.join(likely.hint("shuffle_hash"), "key", "left_semi")).where(F.col("n") >= self.least)
+
+
 def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """All words (``lang, word, key, n``) and the phrases found ``least`` times or more (``words, a``).
 
@@ -244,21 +269,17 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     _mark(known, words.where(F.col("n") >= least), 0)
     tokens = stored(docs.mapInArrow(_encode(_packed(known)), "shard int, keys binary, places binary"), "word-keys")
 
-    scans, last_new = [], 0
-    while len(scans) < last_new + SHARDS:
-        scan = len(scans)
+    counts = _ScanCounts(docs.sparkSession, least)
+    scan = last_new = 0
+    while scan < last_new + SHARDS:
         part = tokens.where(F.col("shard") == scan % SHARDS).select("keys", "places")
-        scans.append(stored(_summed(part.mapInArrow(_scan(_packed(known), scan, longest), "key long, n long")), "phrase-counts"))
+        counts.add(part.mapInArrow(_scan(_packed(known), scan, longest), PHRASE_COUNTS))
+        scan += 1
         # A phrase is counted in consecutive scans, so these hold all that is known of it.
-        recent = reduce(DataFrame.unionByName, scans[-SHARDS:])
-        # Whoever has the least count in all has its share of it in one scan at least.
-        likely = recent.where(F.col("n") * SHARDS >= least).select("key").distinct()
-        reached = _summed(recent.join(likely, "key", "left_semi")).where(F.col("n") >= least)
-        if _mark(known, reached.where(F.col("key").bitwiseAND((1 << SIZE_BITS) - 1) < longest), scan + 1):
-            last_new = scan + 1
-    counts = reduce(DataFrame.unionByName, scans)
-    likely = stored(counts.where(F.col("n") * SHARDS >= least).select("key").distinct(), "likely-phrases")
-    found = stored(_summed(counts.join(likely, "key", "left_semi")).where(F.col("n") >= least), "frequent-phrase-keys")
+        reached = counts.reached(max(0, scan - SHARDS))
+        if _mark(known, reached.where(F.col("key").bitwiseAND((1 << SIZE_BITS) - 1) < longest), scan):
+            last_new = scan
+    found = stored(counts.reached(), "frequent-phrase-keys")
     spelled = _spelled(found, tokens.select("keys", "places"), known, longest)
     return words, spelled.select("words", F.col("n").alias("a"))
 

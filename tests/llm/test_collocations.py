@@ -80,6 +80,16 @@ def test_stored_words_take_little_memory_and_come_back_in_runs(monkeypatch):
     assert all(run[0] == 0 and (run != 0).sum() * 8 == len(run) * 7 for run in runs)
 
 
+def test_counted_phrases_are_not_shuffled_again(spark):
+    counts = collocations._ScanCounts(spark, least=8)
+    for scan in ([(1, 2), (2, 3), (1, 1)], [(1, 1), (2, 2), (3, 9)], [(1, 4), (2, 2), (4, 1)]):
+        counts.add(spark.createDataFrame(scan, collocations.PHRASE_COUNTS))
+    for first, want in ((0, [(1, 8), (3, 9)]), (2, [])):
+        reached = counts.reached(first)
+        assert sorted(map(tuple, reached.collect())) == want
+        assert "Exchange" not in reached._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
